@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
     return path.rstrip("/")
 
 
