@@ -144,7 +144,7 @@ SELECT ingest_date, CAST(coalesce(table_rows, 0) AS BIGINT) AS table_rows,
 FROM t FULL JOIN l USING (ingest_date) LEFT JOIN rep USING (ingest_date)
 """
 
-LOAD_LATENCY_CHECK_SQL = """
+LOAD_LATENCY_CHECK_SQL = r"""
 WITH l AS (SELECT * FROM (
   SELECT object_path, size_bytes, updated_at,
          CAST(regexp_extract(object_path, '^raw/stream-([0-9]+)/', 1) AS BIGINT) AS stream_id,
