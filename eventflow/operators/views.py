@@ -217,3 +217,66 @@ SELECT {DUCKDB_EVENT_DATE} AS event_date,
        CAST(coalesce(quantile_disc(event_value_in_usd, 0.5), 0.0) AS DOUBLE) AS median_value_usd
 FROM web_events GROUP BY event_date
 """
+
+
+# The three views as Spark SQL over a named relation. Published views are
+# stored as SQL text and re-analysed on every query, so they follow rows
+# loaded after publishing; they compute what the functions above compute.
+SPARK_EVENT_DATE = (
+    "CASE WHEN event_date IS NULL THEN CAST(NULL AS DATE) "
+    "WHEN length(CAST(event_date AS STRING)) <> 8 "
+    "OR try_to_timestamp(CAST(event_date AS STRING), 'yyyyMMdd') IS NULL "
+    "THEN CAST(raise_error(concat('impossible event_date: ', CAST(event_date AS STRING))) AS DATE) "
+    "ELSE to_date(try_to_timestamp(CAST(event_date AS STRING), 'yyyyMMdd')) END")
+
+PAGE_METRICS_VIEW = """
+SELECT {event_date} AS event_date, page_title, CAST(1 AS BIGINT) AS page_view_count
+FROM (
+  SELECT event_date,
+         CASE WHEN size(m) > 1 THEN CAST(raise_error('more than one page_title parameter in one event') AS STRING)
+              ELSE get(m, 0).value.string_value END AS page_title
+  FROM (SELECT event_date, event_params FROM {source} WHERE event_name = 'page_view')
+  LATERAL VIEW inline(array(struct(filter(
+      from_json(event_params, 'event_params array<struct<key: string, value: struct<string_value: string>>>',
+                map('allowSingleQuotes', 'false')).event_params,
+      p -> p.key = 'page_title') AS m))) t)
+WHERE page_title IS NOT NULL
+"""
+
+DAILY_KPIS_VIEW = """
+SELECT {event_date} AS event_date,
+       CAST(count_if(event_name = 'page_view') AS BIGINT) AS page_views,
+       CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS active_users,
+       CAST(coalesce(percentile_approx(event_value_in_usd, 0.5, {accuracy}), 0.0) AS DOUBLE) AS median_value_usd
+FROM {source} GROUP BY event_date
+"""
+
+TOP_PAGE_TITLES_VIEW = """
+WITH totals AS (
+  SELECT page_title, CAST(sum(page_view_count) AS BIGINT) AS total_page_views
+  FROM {page_metrics} GROUP BY page_title),
+ranks AS (
+  SELECT total_page_views,
+         CAST(1 + coalesce(sum(n) OVER (ORDER BY total_page_views DESC
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS page_rank
+  FROM (SELECT total_page_views, count(*) AS n FROM totals GROUP BY total_page_views))
+SELECT t.page_title, t.total_page_views, r.page_rank FROM totals t JOIN ranks r USING (total_page_views)
+"""
+
+
+def publish_views(spark, source: str, names: dict[str, str] | None = None) -> list[str]:
+    """Create or replace the three named views over the relation ``source``.
+
+    ``top_page_titles`` reads the ``page_metrics`` view by name.
+    """
+    names = {"daily_kpis": "daily_kpis", "page_metrics": "page_metrics",
+             "top_page_titles": "top_page_titles", **(names or {})}
+    bodies = {
+        "page_metrics": PAGE_METRICS_VIEW.format(event_date=SPARK_EVENT_DATE, source=source),
+        "daily_kpis": DAILY_KPIS_VIEW.format(event_date=SPARK_EVENT_DATE, source=source,
+                                             accuracy=MEDIAN_ACCURACY),
+        "top_page_titles": TOP_PAGE_TITLES_VIEW.format(page_metrics=names["page_metrics"]),
+    }
+    for key in ("page_metrics", "daily_kpis", "top_page_titles"):
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {names[key]} AS {bodies[key]}")
+    return [names[k] for k in ("daily_kpis", "page_metrics", "top_page_titles")]
