@@ -102,9 +102,30 @@ def _by_event_date(events: DataFrame, *aggs: F.Column) -> DataFrame:
     return out.select(parse_event_date("event_date").alias("event_date"), *names)
 
 
+def _distinct_users(events: DataFrame) -> DataFrame:
+    """(event_date, active_users): (date, user) pairs deduplicated first, then counted.
+
+    Map-side partial aggregation collapses repeated pairs (a crawler's rows
+    included) before the shuffle.
+    """
+    pairs = events.where(F.col("user_pseudo_id").isNotNull()).select("event_date", "user_pseudo_id").distinct()
+    return pairs.groupBy("event_date").agg(F.count(F.lit(1)).cast("long").alias("active_users"))
+
+
 def daily_kpis(events: DataFrame) -> DataFrame:
-    """View 1: page views, distinct users and approximate median value per date."""
-    return _by_event_date(events, _page_views_agg(), _active_users_agg(), _median_agg())
+    """View 1: page views, distinct users and approximate median value per date.
+
+    The distinct count is computed apart and joined on the date (one row per
+    date on each side): in one aggregation with a distinct count, Spark would
+    keep a quantile sketch per (date, user) group.
+    """
+    per_date = events.groupBy("event_date").agg(_page_views_agg(), _median_agg())
+    users = _distinct_users(events)
+    joined = per_date.alias("d").join(users.alias("u"), F.col("d.event_date").eqNullSafe(F.col("u.event_date")),
+                                      "left")
+    return joined.select(parse_event_date(F.col("d.event_date")).alias("event_date"), F.col("d.page_views"),
+                         F.coalesce(F.col("u.active_users"), F.lit(0)).cast("long").alias("active_users"),
+                         F.col("d.median_value_usd"))
 
 
 def daily_page_views(events: DataFrame) -> DataFrame:
@@ -148,12 +169,18 @@ def daily_lower_median(events: DataFrame) -> DataFrame:
 
 def daily_kpis_exact(events: DataFrame) -> DataFrame:
     """View 1 with the exact lower median instead of the approximate one."""
-    base = events.groupBy("event_date").agg(_page_views_agg(), _active_users_agg())
+    base = events.groupBy("event_date").agg(_page_views_agg())
+    users = _distinct_users(events)
     med = daily_lower_median(events)
-    joined = base.alias("b").join(med.alias("m"), F.col("b.event_date").eqNullSafe(F.col("m.event_date")), "left")
+
+    def same(other: str) -> F.Column:
+        return F.col("b.event_date").eqNullSafe(F.col(f"{other}.event_date"))
+
+    joined = (base.alias("b").join(users.alias("u"), same("u"), "left")
+              .join(med.alias("m"), same("m"), "left"))
     return joined.select(
-        parse_event_date(F.col("b.event_date")).alias("event_date"),
-        F.col("b.page_views"), F.col("b.active_users"),
+        parse_event_date(F.col("b.event_date")).alias("event_date"), F.col("b.page_views"),
+        F.coalesce(F.col("u.active_users"), F.lit(0)).cast("long").alias("active_users"),
         F.coalesce(F.col("m.median_value_usd"), F.lit(0.0)).cast("double").alias("median_value_usd"))
 
 
@@ -244,11 +271,18 @@ WHERE page_title IS NOT NULL
 """
 
 DAILY_KPIS_VIEW = """
-SELECT {event_date} AS event_date,
-       CAST(count_if(event_name = 'page_view') AS BIGINT) AS page_views,
-       CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS active_users,
-       CAST(coalesce(percentile_approx(event_value_in_usd, 0.5, {accuracy}), 0.0) AS DOUBLE) AS median_value_usd
-FROM {source} GROUP BY event_date
+WITH per_date AS (
+  SELECT event_date, CAST(count_if(event_name = 'page_view') AS BIGINT) AS page_views,
+         CAST(coalesce(percentile_approx(event_value_in_usd, 0.5, {accuracy}), 0.0) AS DOUBLE) AS median_value_usd
+  FROM {source} GROUP BY event_date),
+users AS (
+  SELECT event_date, CAST(count(*) AS BIGINT) AS active_users
+  FROM (SELECT event_date, user_pseudo_id FROM {source} WHERE user_pseudo_id IS NOT NULL
+        GROUP BY event_date, user_pseudo_id)
+  GROUP BY event_date)
+SELECT {event_date_d} AS event_date, d.page_views, CAST(coalesce(u.active_users, 0) AS BIGINT) AS active_users,
+       d.median_value_usd
+FROM per_date d LEFT JOIN users u ON d.event_date <=> u.event_date
 """
 
 TOP_PAGE_TITLES_VIEW = """
@@ -273,8 +307,8 @@ def publish_views(spark, source: str, names: dict[str, str] | None = None) -> li
              "top_page_titles": "top_page_titles", **(names or {})}
     bodies = {
         "page_metrics": PAGE_METRICS_VIEW.format(event_date=SPARK_EVENT_DATE, source=source),
-        "daily_kpis": DAILY_KPIS_VIEW.format(event_date=SPARK_EVENT_DATE, source=source,
-                                             accuracy=MEDIAN_ACCURACY),
+        "daily_kpis": DAILY_KPIS_VIEW.format(event_date_d=SPARK_EVENT_DATE.replace("event_date", "d.event_date"),
+                                             source=source, accuracy=MEDIAN_ACCURACY),
         "top_page_titles": TOP_PAGE_TITLES_VIEW.format(page_metrics=names["page_metrics"]),
     }
     for key in ("page_metrics", "daily_kpis", "top_page_titles"):
