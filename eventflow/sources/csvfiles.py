@@ -44,11 +44,25 @@ def read_binary_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select(rel.alias("path"), "content", F.col("modificationTime").alias("modified"))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Hash files by path over the cluster when they arrive in fewer partitions than cores.
+
+    A table of file bytes is often a handful of large rows in one Parquet
+    split; parsing is per file, so files must be spread before parsing. An
+    input that is already split at least that finely is left as it is.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= parallelism:
+        return files
+    return files.repartition(parallelism, "path")
+
+
 def decompressed(files: DataFrame) -> DataFrame:
     """Add ``data``: the content, gunzipped when the path ends in ``.gz``.
 
     Only the ``.gz`` rows pass through Python; the rest stay in the JVM.
     """
+    files = spread_files(files)
     is_gz = F.col("path").endswith(".gz")
     plain = files.where(~is_gz).withColumn("data", F.col("content"))
     packed = files.where(is_gz).withColumn("data", _gunzip_udf()(F.col("content")))
