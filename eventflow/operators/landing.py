@@ -116,7 +116,9 @@ def stale_drop_check(manifest: DataFrame, objects: DataFrame) -> DataFrame:
     req = manifest.where(F.col("source_path").startswith("drop/")).select("source_path", "ingest_date").distinct()
     listed = objects.select(F.col("object_path").alias("source_path"), F.col("updated_at").alias("drop_updated"))
     joined = req.join(listed, "source_path", "inner")
-    stale = F.to_date(F.col("drop_updated")) < F.col("ingest_date")
+    # The UTC calendar day of the update, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("drop_updated")) / 86400).cast("int"))
+    stale = utc_day < F.col("ingest_date")
     return joined.select("source_path", "ingest_date", "drop_updated",
                          F.when(stale, F.lit("WARNING")).otherwise(F.lit("OK")).alias("status"))
 

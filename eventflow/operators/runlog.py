@@ -7,6 +7,8 @@ insensitive to repeats and storage order.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, functions as F
 
 from eventflow.functions.grades import SEVERITIES, severity_rank
@@ -84,8 +86,8 @@ def load_verification(events: DataFrame, log: DataFrame) -> DataFrame:
                        F.coalesce("n_loads", F.lit(0)).cast("long").alias("n_loads"), status.alias("status"))
 
 
-def load_latency_check(landed: DataFrame, log: DataFrame, as_of: str = "2024-04-01 00:00:00",
-                       limit_s: int = 300) -> DataFrame:
+def load_latency_check(landed: DataFrame, log: DataFrame,
+                       as_of: datetime = datetime(2024, 4, 1, tzinfo=timezone.utc), limit_s: int = 300) -> DataFrame:
     """Landed files not loaded within ``limit_s`` seconds of arrival.
 
     A load entry names a file when its message holds the path followed by a
@@ -97,7 +99,8 @@ def load_latency_check(landed: DataFrame, log: DataFrame, as_of: str = "2024-04-
                       .alias("object_path")))
     loaded = tokens.groupBy("object_path").agg(F.min("ts").alias("loaded_at"))
     joined = landed.select("object_path", "ingest_date", "updated_at").join(loaded, "object_path", "left")
-    until = F.coalesce(F.col("loaded_at"), F.to_timestamp(F.lit(as_of)))
+    as_of_micros = int(as_of.timestamp()) * 1_000_000 + as_of.microsecond
+    until = F.coalesce(F.col("loaded_at"), F.timestamp_micros(F.lit(as_of_micros)))
     latency = F.floor((F.unix_micros(until) - F.unix_micros(F.col("updated_at"))) / 1e6).cast("long")
     ok = F.col("loaded_at").isNotNull() & (latency < limit_s)
     return joined.select("object_path", "ingest_date", "loaded_at", latency.alias("latency_s"),
