@@ -267,3 +267,32 @@ SELECT e ->> '$.key' AS key, CAST(count(*) AS BIGINT) AS n_entries,
        CAST(count(*) FILTER (WHERE json_type(e, '$.value.double_value') NOT IN ('NULL')) AS BIGINT) AS n_double
 FROM e GROUP BY 1
 """
+
+
+def event_name_variants(events: DataFrame) -> DataFrame:
+    """Event names that differ from another name seen only in case or surrounding spaces.
+
+    Per variant: the cleaned name it collides with and its row count. These
+    rows are left out by the exact-name views (``Page_View``, ``page_view ``).
+    """
+    names = (events.where(F.col("event_name").isNotNull())
+             .groupBy("event_name").agg(F.count(F.lit(1)).alias("n_rows"))
+             .withColumn("clean_name", F.lower(F.trim("event_name"))))
+    w = Window.partitionBy("clean_name")
+    by_rows = w.orderBy(F.col("n_rows").desc(), F.col("event_name").asc())
+    ranked = names.withColumn("_spellings", F.count(F.lit(1)).over(w)) \
+        .withColumn("_top", F.first("event_name").over(by_rows))
+    return (ranked.where((F.col("_spellings") > 1) & (F.col("event_name") != F.col("_top")))
+            .select("event_name", "clean_name", F.col("_top").alias("main_name"),
+                    F.col("n_rows").cast("long").alias("n_rows")))
+
+
+EVENT_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT event_name, count(*) AS n_rows, lower(trim(event_name)) AS clean_name
+           FROM web_events WHERE event_name IS NOT NULL GROUP BY event_name),
+r AS (SELECT *, count(*) OVER (PARTITION BY clean_name) AS spellings,
+             first_value(event_name) OVER (PARTITION BY clean_name ORDER BY n_rows DESC, event_name)
+               AS main_name FROM n)
+SELECT event_name, clean_name, main_name, CAST(n_rows AS BIGINT) AS n_rows
+FROM r WHERE spellings > 1 AND event_name <> main_name
+"""

@@ -111,3 +111,7 @@ def row_count_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_level_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.row_level_expectations(read_events(spark, tables_dir))
+
+
+def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.event_name_variants(read_events(spark, tables_dir))
