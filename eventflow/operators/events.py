@@ -296,3 +296,19 @@ r AS (SELECT *, count(*) OVER (PARTITION BY clean_name) AS spellings,
 SELECT event_name, clean_name, main_name, CAST(n_rows AS BIGINT) AS n_rows
 FROM r WHERE spellings > 1 AND event_name <> main_name
 """
+
+UNNEST_EVENT_PARAMS_SQL = f"""
+WITH p AS (SELECT event_timestamp, event_name, user_pseudo_id, stream_id, ingest_date, {_DUCK_PARAMS} AS params
+           FROM web_events),
+e AS (SELECT * EXCLUDE (params), unnest(params) AS e, generate_subscripts(params, 1) - 1 AS param_index FROM p)
+SELECT event_timestamp, event_name, user_pseudo_id, stream_id, ingest_date, CAST(param_index AS INTEGER) AS param_index,
+       e ->> '$.key' AS key,
+       CASE WHEN json_type(e, '$.value.string_value') = 'VARCHAR' THEN e ->> '$.value.string_value' END AS string_value,
+       CASE WHEN json_type(e, '$.value.int_value') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(e ->> '$.value.int_value' AS BIGINT) END AS int_value,
+       CASE WHEN json_type(e, '$.value.float_value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(e ->> '$.value.float_value' AS DOUBLE) END AS float_value,
+       CASE WHEN json_type(e, '$.value.double_value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(e ->> '$.value.double_value' AS DOUBLE) END AS double_value
+FROM e
+"""

@@ -46,12 +46,15 @@ def _export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, files: DataFrame,
-                  contract: list[tuple[str, str]], work: str, component: str = "ingest") -> tuple[DataFrame, DataFrame]:
+                  contract: list[tuple[str, str]], work: str, component: str = "ingest",
+                  load_listed: bool = True) -> tuple[DataFrame, DataFrame]:
     """Land requested files (write-once), gate them, load those that pass.
 
     ``requests`` is ``(source_path, ingest_date)``; ``objects`` the listing of
     the landing area; ``files`` the bytes ``(path, content)`` of sources and
-    of already landed targets. Returns (per-request outcome, loaded rows).
+    of already landed targets. A target that is listed already is loaded as
+    it is when ``load_listed``, else left alone. Returns (per-request outcome,
+    loaded rows).
     """
     run_id = uuid.uuid4().hex
     planned = landing.plan_landing(requests, objects).cache()
@@ -61,7 +64,8 @@ def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame,
     one_per_target = landing.latest_request_per_target(copies)
     write_once(one_per_target.select("target_path", "content"), f"{work}/landing").count()
     # Bytes to check: the copied source, or the already landed target.
-    landed = (planned.where(F.col("action").isin("copied", "skipped"))
+    to_load = ["copied", "skipped"] if load_listed else ["copied"]
+    landed = (planned.where(F.col("action").isin(*to_load))
               .withColumn("_bytes_from", F.when(F.col("action") == "copied", F.col("source_path"))
                           .otherwise(F.col("target_path")))
               .join(content, F.col("_bytes_from") == F.col("_p"), "left"))
@@ -103,7 +107,8 @@ def backfill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = landing.archive_manifest(objects)
     result, _ = land_and_load(spark, archives.select("source_path", "ingest_date"), objects,
                               _export_files(spark, tables_dir), _contract(spark, tables_dir),
-                              workspace(spark, tables_dir, "backfill_archives"), component="backfill")
+                              workspace(spark, tables_dir, "backfill_archives"), component="backfill",
+                              load_listed=False)
     loaded = F.col("action") == "copied"
     return result.select(
         "source_path", "stream_id", "ingest_date", "target_path", "action",

@@ -17,7 +17,7 @@ EXACT = {n: getattr(ev, n.upper() + "_SQL") for n in [
     "filter_event_name", "filter_param_present", "param_lookup", "json_extract_array",
     "json_extract_scalar", "parse_event_date", "event_date_spread", "partition_row_count",
     "repeated_rows_report", "row_count_gate", "row_level_expectations", "param_key_profile",
-    "event_name_variants"]}
+    "event_name_variants", "unnest_event_params"]}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

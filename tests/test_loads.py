@@ -155,3 +155,17 @@ def test_sql_views_equal_dataframe_views(spark, sf001):
     assert sorted(map(tuple, spark.table("eq_top").collect())) == sorted(map(tuple, views.top_page_titles(pm).collect()))
     assert sorted(map(tuple, spark.table("eq_kpis").collect()), key=str) == \
         sorted(map(tuple, views.daily_kpis(events).collect()), key=str)
+
+
+def test_listed_targets_left_alone_when_asked(spark, scratch):
+    archive = "backups/stream-7/2024-01-02_events_export.csv"
+    landed = "raw/stream-7/2024/01/02/events_export.csv"
+    content = csv_file(record())
+    requests = spark.createDataFrame([(archive, date(2024, 1, 2))], "source_path string, ingest_date date")
+    objects = spark.createDataFrame([(archive, len(content), datetime(2024, 1, 3, 5)),
+                                     (landed, len(content), datetime(2024, 1, 2, 6))],
+                                    "object_path string, size_bytes bigint, updated_at timestamp")
+    files = spark.createDataFrame([(archive, content), (landed, content)], "path string, content binary")
+    result, loaded = land_and_load(spark, requests, objects, files, EVENT_CONTRACT, scratch, load_listed=False)
+    assert [(r.action, r.status) for r in result.collect()] == [("skipped", None)]
+    assert loaded.count() == 0
