@@ -169,3 +169,43 @@ def test_listed_targets_left_alone_when_asked(spark, scratch):
     result, loaded = land_and_load(spark, requests, objects, files, EVENT_CONTRACT, scratch, load_listed=False)
     assert [(r.action, r.status) for r in result.collect()] == [("skipped", None)]
     assert loaded.count() == 0
+
+
+def test_daily_ingest_rerun_replaces(spark, sf001):
+    from eventflow.plans import load_jobs
+    from eventflow.sources.tables import read_events
+
+    first = load_jobs.ingest_daily(spark, sf001).count()
+    table = f"{load_jobs.workspace(spark, sf001, 'ingest_daily')}/tables/web_events"
+    after_first = read_event_table(spark, table).count()
+    second = load_jobs.ingest_daily(spark, sf001).count()
+    assert first == second == after_first == read_event_table(spark, table).count()
+    latest = read_events(spark, sf001).agg(F.max("ingest_date")).first()[0]
+    assert read_event_table(spark, table).where(F.col("ingest_date") <= F.lit(latest)).count() == 0
+
+
+def test_backfill_rows_match_its_report(spark, sf001):
+    from eventflow.plans import load_jobs
+
+    report = load_jobs.backfill_archives(spark, sf001).collect()
+    table = f"{load_jobs.workspace(spark, sf001, 'backfill_archives')}/tables/web_events"
+    assert all(r.n_rows == 0 for r in report if r.status == "ERROR")
+    assert read_event_table(spark, table).count() == sum(r.n_rows for r in report)
+    for r in report:
+        assert r.target_path.endswith(r.source_path.rsplit("_", 1)[1])
+        assert r.target_path.startswith(f"raw/stream-{r.stream_id}/{r.ingest_date:%Y/%m/%d}/")
+
+
+def test_run_log_entries_follow_gate_report(spark, sf001):
+    from eventflow.plans import file_jobs, load_jobs
+
+    report = file_jobs.daily_gate_report(spark, sf001).collect()
+    entries = load_jobs.run_log_entries(spark, sf001).collect()
+    expected = sum(1 for r in report for v in (r.header_format, r.header_contract, r.size_delta) if v is not None)
+    assert len(entries) == expected and len({e.run_id for e in entries}) == 1
+    severities = {"OK": "INFO", "WARNING": "WARNING", "ERROR": "ERROR"}
+    by_path = {r.path: r for r in report}
+    for e in entries:
+        path = e.message.rsplit(" for ", 1)[1]
+        assert e.severity == severities[getattr(by_path[path], e.step)] and e.component == "ingest"
+        assert e.day == by_path[path].ingest_date
