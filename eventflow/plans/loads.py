@@ -19,6 +19,7 @@ from eventflow.functions import csvtext
 from eventflow.functions.grades import grade_ratio, status_to_severity, worst_status
 from eventflow.operators import filegates as fg
 from eventflow.sources.csvfiles import parsed_files, record_rows
+from eventflow.sources.csvsplit import landed_headers, landed_records
 from eventflow.sources.eventtable import (SOURCE_FILE, append_log, log_entries, read_event_table,
                                           write_event_rows)
 
@@ -43,14 +44,13 @@ class LoadOutcome:
     loaded: DataFrame     # the typed rows written by this run (table columns)
 
 
-def file_verdicts(parsed: DataFrame, contract: Contract, sizes: DataFrame | None, gates: Gates) -> DataFrame:
+def grade_files(checked: DataFrame, contract: Contract, sizes: DataFrame | None, gates: Gates) -> DataFrame:
     """Per file: header, size and record verdicts and the overall status.
 
-    ``parsed`` carries ``path, stream_id, ingest_date, size_bytes, header,
-    rows``; ``sizes`` is ``(stream_id, ingest_date, size_bytes)`` of landed
-    files, used for the previous day's size.
+    ``checked`` carries ``path, stream_id, ingest_date, size_bytes, header,
+    n_records, n_misfits`` (one row per file); ``sizes`` is ``(stream_id,
+    ingest_date, size_bytes)`` of landed files, used for the previous day's size.
     """
-    checked = fg.file_fits(parsed, contract).drop("rows", "recs")
     fmt_ok = csvtext.header_ok(F.col("header"))
     names_ok = F.split(F.col("header"), ",") == F.array(*[F.lit(n) for n, _ in contract])
     out = checked.select(
@@ -75,6 +75,17 @@ def file_verdicts(parsed: DataFrame, contract: Contract, sizes: DataFrame | None
         .withColumn("n_rows", F.when(passed, F.col("n_records")).otherwise(F.lit(0)).cast("long"))
 
 
+def file_verdicts(parsed: DataFrame, contract: Contract, sizes: DataFrame | None, gates: Gates) -> DataFrame:
+    """Verdicts of in-row parsed files (records counted inside each file's row)."""
+    return grade_files(fg.file_fits(parsed, contract).drop("rows", "recs"), contract, sizes, gates)
+
+
+def record_counts(records: DataFrame, contract: Contract) -> DataFrame:
+    """Per file: records and records that do not fit (partial aggregation, one row per file)."""
+    fits = fg.record_fits(F.col("fields"), contract)
+    return records.groupBy("path").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(~fits).alias("n_misfits"))
+
+
 def verdict_log_rows(verdicts: DataFrame) -> DataFrame:
     """(day, step, severity, message) entries: one per file and non-null verdict, plus the load."""
     steps = [("header", "header_format", "header format"), ("header", "header_contract", "header names"),
@@ -95,16 +106,29 @@ def verdict_log_rows(verdicts: DataFrame) -> DataFrame:
             .select("day", "e.step", "e.severity", "e.message"))
 
 
+def _write_and_log(spark: SparkSession, verdicts: DataFrame, records: DataFrame, contract: Contract,
+                   table_path: str, log_path: str | None, component: str, run_id: str, mode: str) -> LoadOutcome:
+    """Write the records of passing files in one job, log every verdict, read back what was written."""
+    ok_paths = verdicts.where(F.col("status") == "OK").select("path", "ingest_date")
+    passing = records.join(ok_paths, "path").withColumn(SOURCE_FILE, F.col("path"))
+    write_event_rows(fg.typed_records(passing, contract, keep=("ingest_date", SOURCE_FILE)), table_path, mode=mode)
+    if log_path:
+        append_log(log_entries(verdict_log_rows(verdicts), run_id, component), log_path)
+    written = read_event_table(spark, table_path, with_source=True).join(
+        ok_paths.select(F.col("path").alias(SOURCE_FILE)), SOURCE_FILE, "left_semi")
+    return LoadOutcome(verdicts=verdicts, loaded=written.drop(SOURCE_FILE))
+
+
 def gate_and_load(spark: SparkSession, files: DataFrame, contract: Contract, table_path: str,
                   sizes: DataFrame | None = None, gates: Gates = Gates(), log_path: str | None = None,
                   component: str = "ingest", run_id: str | None = None, mode: str = "replace_file") -> LoadOutcome:
-    """Check each landed file and load the records of those that pass.
+    """Check each landed file given as bytes, and load the records of those that pass.
 
     ``files`` is ``(path, content, stream_id, ingest_date)``: one row per
-    landed file, ``path`` being its landed path. The parsed files are kept
-    (memory, then disk) between the verdicts and the write, so each file is
-    decompressed and cut into records once; a lost executor recomputes its
-    share from the input.
+    landed file, ``path`` being its landed path. Each file is parsed inside
+    its row; the parsed files are kept (memory, then disk) between the
+    verdicts and the write, so each is decompressed and cut once; a lost
+    executor recomputes its share from the input.
     """
     run_id = run_id or uuid.uuid4().hex
     staged = files.select("path", "content", "stream_id", "ingest_date",
@@ -112,16 +136,33 @@ def gate_and_load(spark: SparkSession, files: DataFrame, contract: Contract, tab
     parsed = parsed_files(staged, keep=("stream_id", "ingest_date", "size_bytes")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = file_verdicts(parsed, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
-    passing = parsed.join(verdicts.where(F.col("status") == "OK").select("path"), "path", "left_semi")
-    records = record_rows(passing.withColumn(SOURCE_FILE, F.col("path")), keep=("ingest_date", SOURCE_FILE))
-    loaded = fg.typed_records(records, contract, keep=("ingest_date", SOURCE_FILE))
-    write_event_rows(loaded, table_path, mode=mode)
-    if log_path:
-        append_log(log_entries(verdict_log_rows(verdicts), run_id, component), log_path)
+    outcome = _write_and_log(spark, verdicts, record_rows(parsed), contract, table_path, log_path,
+                             component, run_id, mode)
     parsed.unpersist()
-    ok_paths = verdicts.where(F.col("status") == "OK").select(F.col("path").alias(SOURCE_FILE))
-    written = read_event_table(spark, table_path, with_source=True).join(ok_paths, SOURCE_FILE, "left_semi")
-    return LoadOutcome(verdicts=verdicts, loaded=written.drop(SOURCE_FILE))
+    return outcome
+
+
+def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contract: Contract, table_path: str,
+                         sizes: DataFrame | None = None, gates: Gates = Gates(), log_path: str | None = None,
+                         component: str = "ingest", run_id: str | None = None,
+                         mode: str = "replace_file") -> LoadOutcome:
+    """Check and load landed files that sit under ``root``, reading them in splits.
+
+    ``files`` is ``(path, stream_id, ingest_date)`` with paths relative to the
+    root. Headers come from a bounded read of each file's start; records from
+    the splittable reader, so a file of any size is spread over many tasks.
+    Per-file record counts are a partial aggregation (one row per file).
+    """
+    run_id = run_id or uuid.uuid4().hex
+    paths = [r["path"] for r in files.select("path").distinct().collect()]
+    heads = landed_headers(files, root).join(files, "path")
+    records = landed_records(spark, root, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = record_counts(records, contract)
+    checked = heads.join(counts, "path", "left").fillna(0, subset=["n_records", "n_misfits"])
+    verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
+    outcome = _write_and_log(spark, verdicts, records, contract, table_path, log_path, component, run_id, mode)
+    records.unpersist()
+    return outcome
 
 
 def landed_sizes(objects: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Incremental loader: gate and load each newly landed file exactly once.
 
-The landing folder is read as a stream of files (paths, times and bytes);
-the checkpoint remembers which files were seen, so a restarted query picks
-up only new ones. Each micro-batch runs the same gate-and-load core as the
+The landing folder is read as a stream of file names (paths, sizes and
+times, never contents); the checkpoint remembers which files were seen, so a
+restarted query picks up only new ones. Each micro-batch checks headers with
+a bounded read and reads records with the splittable reader, so one large
+file is spread over many tasks, then runs the same grading and write as the
 daily job. Its per-file outcome is written under the batch id, replacing
 that batch's earlier attempt, and the table write replaces each file's own
 partition, so a batch that is run again changes nothing. A failing file is
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators import filegates as fg
-from eventflow.plans.loads import Gates, gate_and_load
+from eventflow.plans.loads import Gates, gate_and_load_folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RESULT_COLUMNS = ["path", "stream_id", "ingest_date", "status", "n_rows"]
@@ -28,8 +30,9 @@ def landed_file_stream(spark: SparkSession, landing_root: str, files_per_batch:
               .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
               .load(f"{base}/raw"))
     start = F.instr(F.col("path"), base + "/raw/") + F.lit(len(base) + 1)
-    return stream.select(F.substring(F.col("path"), start, F.lit(1 << 30)).alias("path"), "content",
-                         F.col("modificationTime").alias("modified"))
+    # Only names, sizes and times are selected, so the source never reads file contents.
+    return stream.select(F.substring(F.col("path"), start, F.lit(1 << 30)).alias("path"),
+                         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified"))
 
 
 def start_incremental_load(spark: SparkSession, landing_root: str, work: str, contract: list[tuple[str, str]],
@@ -43,9 +46,9 @@ def start_incremental_load(spark: SparkSession, landing_root: str, work: str, co
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id, day = fg.landed_file_parts(F.col("path"))
-        files = batch.select("path", "content", stream_id.alias("stream_id"), day.alias("ingest_date"))
-        outcome = gate_and_load(spark, files, contract, table, sizes=sizes, gates=Gates(), log_path=log,
-                                component="ingest", run_id=f"stream-{batch_id}")
+        files = batch.select("path", stream_id.alias("stream_id"), day.alias("ingest_date"))
+        outcome = gate_and_load_folder(spark, landing_root, files, contract, table, sizes=sizes, gates=Gates(),
+                                       log_path=log, component="ingest", run_id=f"stream-{batch_id}")
         (outcome.verdicts.select(*RESULT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(results))
