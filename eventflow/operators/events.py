@@ -92,25 +92,30 @@ def event_date_spread(events: DataFrame) -> DataFrame:
     return lagged.groupBy("ingest_date", "lag_days").agg(F.sum("_n").cast("long").alias("n_rows"))
 
 
-def row_fingerprint(df: DataFrame, columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values: nulls, text and numbers encoded unambiguously.
-
-    Doubles get ``+ 0.0`` so that -0.0 and 0.0 (equal values) encode alike.
+def row_fingerprint(df: DataFrame, columns: list[str]) -> list[F.Column]:
+    """A 128-bit fingerprint of a row: two xxhash64 values with different seeds.
+
+    Spark's hash skips nulls, so a mask of which columns are null is hashed
+    too, which keeps (null, 'x') and ('x', null) apart. Doubles get ``+ 0.0``
+    so that -0.0 and 0.0 (equal values) hash alike. Two rows collide with
+    probability about 2^-128; no column is serialised, so the cost is one pass
+    of native hashing.
     """
     types = dict(df.dtypes)
-    values = [(F.col(c) + F.lit(0.0)).alias(c) if types[c] == "double" else F.col(c)
-              for c in columns]
-    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+    values = [(F.col(c) + F.lit(0.0)) if types[c] == "double" else F.col(c) for c in columns]
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return [F.xxhash64(nulls, *values).alias("_fp1"), F.xxhash64(F.lit("second seed"), nulls, *values).alias("_fp2")]
 
 
 def repeated_rows_report(events: DataFrame, columns: list[str] = TABLE_COLUMNS) -> DataFrame:
     """Per ingest date: rows, distinct rows over every column, and repeats.
 
-    Rows are deduplicated on a 32-byte fingerprint instead of their full
-    text, so the shuffle carries digests rather than the JSON columns.
+    Rows are deduplicated on their 128-bit fingerprint instead of their full
+    text, so the shuffle carries two longs per distinct row rather than the
+    JSON columns, and map-side aggregation folds repeats before it.
     """
-    prints = events.select("ingest_date", row_fingerprint(events, columns).alias("_fp"))
-    per_row = prints.groupBy("ingest_date", "_fp").agg(F.count(F.lit(1)).alias("_copies"))
+    prints = events.select("ingest_date", *row_fingerprint(events, columns))
+    per_row = prints.groupBy("ingest_date", "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies"))
     out = per_row.groupBy("ingest_date").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_distinct"))

@@ -46,3 +46,12 @@ def test_repeated_rows_counts_exact_copies(spark):
     df = spark.createDataFrame(rows + rows[:3], table_schema())
     (r,) = ev.repeated_rows_report(df).collect()
     assert (r.n_rows, r.n_distinct, r.n_repeated) == (15, 12, 3)
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    # Invented rows: the same text in different columns, the other column null.
+    rows = [event_row(20240101, None, None, user_id="x"), event_row(20240101, "x", None),
+            event_row(20240101, "x", None), event_row(20240101, None, None, value=-0.0),
+            event_row(20240101, None, None, value=0.0)]
+    (r,) = ev.repeated_rows_report(spark.createDataFrame(rows, table_schema())).collect()
+    assert (r.n_rows, r.n_distinct, r.n_repeated) == (5, 3, 2)
