@@ -171,7 +171,7 @@ def parse_event_dates(events: DataFrame) -> DataFrame:
             .select("event_date", parse_event_date("event_date").alias("event_day")))
 
 
-# Reference SQL (DuckDB dialect) for the reports above; the tests compare.
+# DuckDB SQL for the reports above; the tests compare.
 _ALL_COLUMNS = ", ".join(TABLE_COLUMNS)
 _DUCK_DATE = "CAST(strptime(CAST(event_date AS VARCHAR), '%Y%m%d') AS DATE)"
 _DUCK_PARAMS = (

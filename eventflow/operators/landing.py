@@ -159,7 +159,7 @@ def latest_request_per_target(planned: DataFrame) -> DataFrame:
     return planned.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-# Reference SQL (DuckDB dialect) for the reports above; the tests compare.
+# DuckDB SQL for the reports above; the tests compare.
 _DUCK_LANDED = r"""
 SELECT object_path, size_bytes, updated_at,
        CAST(regexp_extract(object_path, '^raw/stream-([0-9]+)/', 1) AS BIGINT) AS stream_id,

@@ -107,7 +107,7 @@ def load_latency_check(landed: DataFrame, log: DataFrame,
                          F.when(ok, F.lit("OK")).otherwise(F.lit("WARNING")).alias("status"))
 
 
-# Reference SQL (DuckDB dialect) for the reports above; the tests compare.
+# DuckDB SQL for the reports above; the tests compare.
 _DUCK_RANK = "list_position(['INFO', 'WARNING', 'ERROR'], severity)"
 
 LOG_ALERT_FILTER_SQL = f"""

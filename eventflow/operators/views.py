@@ -184,7 +184,7 @@ def daily_kpis_exact(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("m.median_value_usd"), F.lit(0.0)).cast("double").alias("median_value_usd"))
 
 
-# Reference SQL (DuckDB dialect) stating what the views return; the tests run
+# DuckDB SQL stating what the views return; the tests run
 # it over the same tables and compare. ``web_events`` is the event table.
 DUCKDB_EVENT_DATE = "CAST(strptime(CAST(event_date AS VARCHAR), '%Y%m%d') AS DATE)"
 DUCKDB_PARAMS = (

@@ -22,7 +22,7 @@ EXACT = {n: getattr(ev, n.upper() + "_SQL") for n in [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(EXACT))
-def test_reports_match_reference_sql(spark, name, folder):
+def test_reports_match_duckdb_sql(spark, name, folder):
     d = data_dir(folder)
     if not os.path.isdir(d):
         pytest.skip(f"{d} absent")

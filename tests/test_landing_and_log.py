@@ -23,7 +23,7 @@ EXACT = {**{n: getattr(landing, n.upper() + "_SQL") for n in [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(EXACT))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     d = data_dir(folder)
     if not os.path.isdir(d):
         pytest.skip(f"{d} absent")

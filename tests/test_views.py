@@ -100,7 +100,7 @@ EXACT = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(EXACT))
-def test_views_match_reference_sql(spark, name, folder):
+def test_views_match_duckdb_sql(spark, name, folder):
     d = data_dir(folder)
     if not os.path.isdir(d):
         pytest.skip(f"{d} absent")
