@@ -19,7 +19,7 @@ from eventflow.contract import contract_frame, contract_pairs
 from eventflow.functions import csvtext
 from eventflow.functions.grades import status_to_severity
 from eventflow.operators import filegates as fg
-from eventflow.operators import landing, views
+from eventflow.operators import landing
 from eventflow.plans.loads import Gates, gate_and_load, landed_sizes
 from eventflow.session import shared_dir
 from eventflow.sources.contractfile import contract_from_schema, read_contract, save_contract
@@ -210,7 +210,8 @@ def run_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the three views over the event table and report their sizes."""
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW web_events AS SELECT * FROM parquet.`{table_path(tables_dir, 'web_events')}`")
-    names = views.publish_views(spark, "web_events")
-    counts = [(n, spark.table(n).count()) for n in names]
+    from eventflow.plans.reports import published_view
+
+    published_view(spark, tables_dir, "daily_kpis")
+    counts = [(n, spark.table(n).count()) for n in ("daily_kpis", "page_metrics", "top_page_titles")]
     return spark.createDataFrame(counts, "view_name string, n_rows bigint")

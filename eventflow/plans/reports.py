@@ -10,11 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import events as ev
 from eventflow.operators import views
-from eventflow.sources.tables import read_events
+from eventflow.sources.tables import read_events, table_path
+
+
+def published_view(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Publish the three views over the event table under ``tables_dir``; read one.
+
+    The event table is registered as ``web_events`` (SQL over its files, so it
+    follows later loads) and the views are created or replaced on top of it.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW web_events AS SELECT * FROM parquet.`{table_path(tables_dir, 'web_events')}`")
+    views.publish_views(spark, "web_events")
+    return spark.table(name)
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.daily_kpis(read_events(spark, tables_dir))
+    return published_view(spark, tables_dir, "daily_kpis")
 
 
 def daily_kpis_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,27 +49,31 @@ def daily_median_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return published_view(spark, tables_dir, "page_metrics")
+
+
+def page_metrics_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.page_metrics(read_events(spark, tables_dir))
 
 
 def page_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.page_view_totals(page_metrics(spark, tables_dir))
+    return views.page_view_totals(page_metrics_frame(spark, tables_dir))
 
 
 def top_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.top_page_titles(page_metrics(spark, tables_dir))
+    return published_view(spark, tables_dir, "top_page_titles")
 
 
 def top_page_titles_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return views.top_page_titles(page_metrics(spark, tables_dir), max_rank=k)
+    return views.top_page_titles(page_metrics_frame(spark, tables_dir), max_rank=k)
 
 
 def preview_limit(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return views.top_titles_preview(page_metrics(spark, tables_dir), n)
+    return views.top_titles_preview(page_metrics_frame(spark, tables_dir), n)
 
 
 def daily_top_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.daily_top_page_titles(page_metrics(spark, tables_dir))
+    return views.daily_top_page_titles(page_metrics_frame(spark, tables_dir))
 
 
 def filter_event_name(spark: SparkSession, tables_dir: str, name: str = "page_view") -> DataFrame:
