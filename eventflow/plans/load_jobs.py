@@ -136,10 +136,16 @@ def replay_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                         workspace(spark, tables_dir, "replay_load"))
 
 
-def append_files(spark: SparkSession, files: DataFrame, contract: list[tuple[str, str]], table: str) -> int:
-    """Append the records of every cleanly reading landed file; nothing is deduplicated."""
+def append_files(spark: SparkSession, files: DataFrame, contract: list[tuple[str, str]], table: str,
+                 log_path: str | None = None) -> int:
+    """Append the records of every cleanly reading landed file; nothing is deduplicated.
+
+    Creates the table if absent and returns the number of rows written (also
+    logged per file when ``log_path`` is given).
+    """
     outcome = gate_and_load(spark, landed_files(files).where(F.col("ingest_date").isNotNull()), contract, table,
-                            gates=Gates(headers=False, size=False), mode="append")
+                            gates=Gates(headers=False, size=False), mode="append", log_path=log_path,
+                            component="append")
     return int(outcome.verdicts.agg(F.sum("n_rows")).first()[0] or 0)
 
 
