@@ -23,3 +23,11 @@ def parse_event_date(col: Column | str) -> Column:
 def folder_date(year: Column, month: Column, day: Column) -> Column:
     """Date from folder digits; null when the digits are no calendar date."""
     return F.to_date(F.try_to_timestamp(F.concat_ws("-", year, month, day), F.lit("yyyy-MM-dd")))
+
+
+def dated_path(prefix: Column | str, day: Column | str, file_name: Column | str) -> Column:
+    """``<prefix>/YYYY/MM/DD/<file_name>``: where a file lands for a day."""
+    def col(c):
+        return F.col(c) if isinstance(c, str) else c
+
+    return F.concat_ws("/", col(prefix), F.date_format(col(day), "yyyy/MM/dd"), col(file_name))

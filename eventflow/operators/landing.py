@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from eventflow.functions.dates import folder_date
+from eventflow.functions.dates import dated_path, folder_date
 from eventflow.functions.grades import delta_pct, grade_ratio
 
 LANDED_FILE = "events_export.csv"
@@ -81,8 +81,7 @@ def request_targets(manifest: DataFrame) -> DataFrame:
     src = F.col("source_path")
     stream = F.regexp_extract(src, STREAM_PATTERN, 2)
     name = F.regexp_replace(F.element_at(F.split(src, "/"), -1), DATED_NAME_PATTERN, "")
-    target = F.concat(F.lit("raw/stream-"), stream, F.lit("/"),
-                      F.date_format("ingest_date", "yyyy/MM/dd"), F.lit("/"), name)
+    target = dated_path(F.concat(F.lit("raw/stream-"), stream), "ingest_date", name)
     return (manifest.select("source_path", "ingest_date").distinct()
             .select("source_path", "ingest_date",
                     F.when(stream != "", stream.cast("bigint")).alias("stream_id"),

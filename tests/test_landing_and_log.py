@@ -95,3 +95,15 @@ def test_severity_order_not_text(spark):
         == ["r1", "r1"]
     worst = {r.run_id: r.worst_severity for r in runlog.run_summary(log).collect()}
     assert worst == {"r1": "ERROR", "r2": "ERROR", "r3": "INFO"}
+
+
+def test_dated_path_has_prefix_date_and_name(spark):
+    from pyspark.sql import functions as F
+
+    from eventflow.functions.dates import dated_path
+
+    df = spark.createDataFrame([("raw", date(2024, 1, 5), "events_export.csv")], "p string, d date, f string")
+    (path,) = df.select(dated_path("p", "d", "f")).first()
+    assert path == "raw/2024/01/05/events_export.csv" and len(path.split("/")) == 5
+    (nested,) = df.select(dated_path(F.lit("raw/stream-7"), "d", "f")).first()
+    assert nested == "raw/stream-7/2024/01/05/events_export.csv"
