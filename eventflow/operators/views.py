@@ -298,10 +298,15 @@ SELECT t.page_title, t.total_page_views, r.page_rank FROM totals t JOIN ranks r
 """
 
 
-def publish_views(spark, source: str, names: dict[str, str] | None = None) -> list[str]:
-    """Create or replace the three named views over the relation ``source``.
+VIEW_ORDER = ("page_metrics", "daily_kpis", "top_page_titles")
 
-    ``top_page_titles`` reads the ``page_metrics`` view by name.
+
+def publish_views(spark, source: str, names: dict[str, str] | None = None,
+                  only: tuple[str, ...] = VIEW_ORDER) -> list[str]:
+    """Create or replace the named views over the relation ``source``.
+
+    ``top_page_titles`` reads the ``page_metrics`` view by name (publishing it
+    publishes ``page_metrics`` too). ``only`` limits which views are created.
     """
     names = {"daily_kpis": "daily_kpis", "page_metrics": "page_metrics",
              "top_page_titles": "top_page_titles", **(names or {})}
@@ -311,6 +316,8 @@ def publish_views(spark, source: str, names: dict[str, str] | None = None) -> li
                                              source=source, accuracy=MEDIAN_ACCURACY),
         "top_page_titles": TOP_PAGE_TITLES_VIEW.format(page_metrics=names["page_metrics"]),
     }
-    for key in ("page_metrics", "daily_kpis", "top_page_titles"):
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {names[key]} AS {bodies[key]}")
-    return [names[k] for k in ("daily_kpis", "page_metrics", "top_page_titles")]
+    wanted = set(only) | ({"page_metrics"} if "top_page_titles" in only else set())
+    for key in VIEW_ORDER:
+        if key in wanted:
+            spark.sql(f"CREATE OR REPLACE TEMP VIEW {names[key]} AS {bodies[key]}")
+    return [names[k] for k in ("daily_kpis", "page_metrics", "top_page_titles") if k in wanted]

@@ -216,8 +216,7 @@ def run_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the three views over the event table and report their sizes."""
-    from eventflow.plans.reports import published_view
+    from eventflow.plans.reports import publish_event_views
 
-    published_view(spark, tables_dir, "daily_kpis")
-    counts = [(n, spark.table(n).count()) for n in ("daily_kpis", "page_metrics", "top_page_titles")]
+    counts = [(n, spark.table(n).count()) for n in publish_event_views(spark, tables_dir)]
     return spark.createDataFrame(counts, "view_name string, n_rows bigint")

@@ -13,14 +13,20 @@ from eventflow.operators import views
 from eventflow.sources.tables import read_events, table_path
 
 
-def published_view(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Publish the three views over the event table under ``tables_dir``; read one.
+def publish_event_views(spark: SparkSession, tables_dir: str,
+                        only: tuple[str, ...] = views.VIEW_ORDER) -> list[str]:
+    """Publish views over the event table under ``tables_dir``.
 
     The event table is registered as ``web_events`` (SQL over its files, so it
     follows later loads) and the views are created or replaced on top of it.
     """
     spark.sql(f"CREATE OR REPLACE TEMP VIEW web_events AS SELECT * FROM parquet.`{table_path(tables_dir, 'web_events')}`")
-    views.publish_views(spark, "web_events")
+    return views.publish_views(spark, "web_events", only=only)
+
+
+def published_view(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Publish the named view (and what it reads) over the event table; read it."""
+    publish_event_views(spark, tables_dir, only=(name,))
     return spark.table(name)
 
 
