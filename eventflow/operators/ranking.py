@@ -39,3 +39,34 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, by: tuple[str, ...] = ()
                   [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
     joined = left.join(right, cond, "inner")
     return joined.select(*[F.col(f"_l.{c}") for c in df.columns], F.col(f"_r.{rank_col}"))
+
+
+def running_counts(counts: DataFrame, by: str, value: str, n: str = "_c") -> DataFrame:
+    """Add ``_upto`` (rows with a value at or below this one, within ``by``) and ``_total``.
+
+    ``counts`` holds one row per (by, value) with its row count ``n``. The rows
+    are range-partitioned on (by, value) into blocks, so a group with very many
+    distinct values is spread over several tasks; each block's starting count
+    comes from a running sum over the small table of block totals.
+    """
+    parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
+    ranged = (counts.repartitionByRange(parts, F.col(by).asc_nulls_first(), F.col(value).asc())
+              .withColumn("_block", F.spark_partition_id()))
+    totals = ranged.groupBy(by, "_block").agg(F.sum(n).alias("_bt"))
+    earlier = Window.partitionBy(by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(F.col(by).alias("_by"), F.col("_block").alias("_blk"),
+                           F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_before"),
+                           F.sum("_bt").over(Window.partitionBy(by)).alias("_total"))
+    joined = ranged.join(starts, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_block") == F.col("_blk")))
+    within = (Window.partitionBy(by, "_block").orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.withColumn("_upto", F.col("_before") + F.sum(n).over(within)) \
+        .drop("_by", "_blk", "_before", "_block")
+
+
+def lower_median(counts: DataFrame, by: str, value: str, n: str = "_c", alias: str = "median") -> DataFrame:
+    """Per group, the k-th smallest value (k = ceil(rows / 2)), from (by, value, n) counts."""
+    running = running_counts(counts, by, value, n)
+    k = F.ceil(F.col("_total") / 2)
+    picked = running.where((F.col("_upto") >= k) & (F.col("_upto") - F.col(n) < k))
+    return picked.select(by, F.col(value).alias(alias))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from eventflow.functions.dates import parse_event_date
 from eventflow.functions.params import param_array, param_matches, single_match_value
-from eventflow.operators.ranking import rank_desc
+from eventflow.operators.ranking import lower_median, rank_desc
 
 PAGE_VIEW = "page_view"
 # Rank accuracy of the approximate median: 1/1000 of the group size, well
@@ -150,21 +150,12 @@ def daily_lower_median(events: DataFrame) -> DataFrame:
     """Exact k-th smallest value per date, k = ceil(n / 2); 0.0 without values.
 
     Values are counted per (date, value) in parallel; the running count then
-    runs over distinct values only, so no group's values are held in memory.
+    runs over distinct values only, in range blocks, so no date's values sit
+    in one task.
     """
     values = events.where(F.col("event_value_in_usd").isNotNull())
     counts = values.groupBy("event_date", "event_value_in_usd").agg(F.count(F.lit(1)).alias("_c"))
-    w_run = (Window.partitionBy("event_date").orderBy("event_value_in_usd")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_all = Window.partitionBy("event_date")
-    running = counts.select(
-        "event_date", "event_value_in_usd", "_c",
-        F.sum("_c").over(w_run).alias("_upto"),
-        F.sum("_c").over(w_all).alias("_n"))
-    k = F.ceil(F.col("_n") / 2)
-    # The k-th smallest is the value whose running count first reaches k.
-    picked = running.where((F.col("_upto") >= k) & (F.col("_upto") - F.col("_c") < k))
-    return picked.select("event_date", F.col("event_value_in_usd").alias("median_value_usd"))
+    return lower_median(counts, "event_date", "event_value_in_usd", "_c", "median_value_usd")
 
 
 def daily_kpis_exact(events: DataFrame) -> DataFrame:

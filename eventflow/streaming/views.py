@@ -10,10 +10,11 @@ batch views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.dates import parse_event_date
+from eventflow.operators.ranking import lower_median
 from eventflow.operators.views import PAGE_VIEW, titled_page_views
 
 
@@ -77,14 +78,7 @@ def daily_kpis(spark: SparkSession, work: str) -> DataFrame:
         .groupBy("event_date").agg(F.count(F.lit(1)).cast("long").alias("active_users"))
     values = spark.read.parquet(f"{work}/values").groupBy("event_date", "event_value_in_usd") \
         .agg(F.sum("n").alias("_c"))
-    w_run = (Window.partitionBy("event_date").orderBy("event_value_in_usd")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = values.select("event_date", "event_value_in_usd", "_c",
-                            F.sum("_c").over(w_run).alias("_upto"),
-                            F.sum("_c").over(Window.partitionBy("event_date")).alias("_n"))
-    k = F.ceil(F.col("_n") / 2)
-    median = running.where((F.col("_upto") >= k) & (F.col("_upto") - F.col("_c") < k)) \
-        .select("event_date", F.col("event_value_in_usd").alias("median_value_usd"))
+    median = lower_median(values, "event_date", "event_value_in_usd", "_c", "median_value_usd")
     out = (views.alias("v")
            .join(users.alias("u"), F.col("v.event_date").eqNullSafe(F.col("u.event_date")), "left")
            .join(median.alias("m"), F.col("v.event_date").eqNullSafe(F.col("m.event_date")), "left"))

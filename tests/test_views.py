@@ -132,3 +132,19 @@ def test_approximate_kpis_within_tolerance(spark):
         assert r.median_value_usd in vals
         assert sum(v <= r.median_value_usd for v in vals) >= k - 0.01 * n
         assert sum(v >= r.median_value_usd for v in vals) >= n - k + 1 - 0.01 * n
+
+
+def test_lower_median_of_a_large_group_over_blocks(spark):
+    # Invented values: one date with 2001 values in shuffled order, repeats included, one small date.
+    import random
+
+    rng = random.Random(7)
+    big = [float(v) for v in range(2001)] + [5.0] * 30
+    rng.shuffle(big)
+    rows = [event_row(20240101, "purchase", None, v, 1.0) for v in big]
+    rows += [event_row(20240102, "purchase", None, v, 1.0) for v in (3.0, 1.0, 2.0)]
+    rows.append(event_row(None, "purchase", None, 9.0, 1.0))
+    med = {r.event_date: r.median_value_usd for r in views.daily_lower_median(
+        spark.createDataFrame(rows, table_schema()).repartition(5)).collect()}
+    ordered = sorted(big)
+    assert med == {20240101: ordered[-(-len(ordered) // 2) - 1], 20240102: 2.0, None: 9.0}
