@@ -78,8 +78,7 @@ def daily_top_page_titles(page_metrics_df: DataFrame) -> DataFrame:
     """Titles ranked by page views within each event date."""
     per_day = page_metrics_df.groupBy("event_date", "page_title").agg(
         F.sum("page_view_count").cast("long").alias("page_views"))
-    w = Window.partitionBy("event_date").orderBy(F.col("page_views").desc())
-    return per_day.withColumn("day_rank", F.rank().over(w).cast("long"))
+    return rank_desc(per_day, "page_views", "day_rank", by=("event_date",))
 
 
 def _page_views_agg() -> F.Column:
