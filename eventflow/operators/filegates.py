@@ -68,6 +68,12 @@ def file_fits(parsed: DataFrame, contract: Contract) -> DataFrame:
         .withColumn("fits", F.col("n_misfits") == 0)
 
 
+def record_counts(records: DataFrame, contract: Contract) -> DataFrame:
+    """Per file: records and records that do not fit (partial aggregation, one row per file)."""
+    fits = record_fits(F.col("fields"), contract)
+    return records.groupBy("path").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(~fits).alias("n_misfits"))
+
+
 def typed_records(records: DataFrame, contract: Contract, keep: tuple[str, ...] = ("path",)) -> DataFrame:
     """Contract-typed columns from each record's cells, in contract order."""
     return records.select(*keep, *[csvtext.typed_cell(F.get(F.col("fields"), i), t).alias(n)

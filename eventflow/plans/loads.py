@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventflow.functions import csvtext
 from eventflow.functions.grades import grade_ratio, status_to_severity, worst_status
 from eventflow.operators import filegates as fg
-from eventflow.sources.csvfiles import parsed_files, record_rows
+from eventflow.sources.csvfiles import LARGE_FILE_BYTES, exploded_records, parsed_files, record_rows, with_text
 from eventflow.sources.csvsplit import landed_headers, landed_records
 from eventflow.sources.eventtable import (SOURCE_FILE, append_log, log_entries, read_event_table,
                                           write_event_rows)
@@ -80,12 +80,6 @@ def file_verdicts(parsed: DataFrame, contract: Contract, sizes: DataFrame | None
     return grade_files(fg.file_fits(parsed, contract).drop("rows", "recs"), contract, sizes, gates)
 
 
-def record_counts(records: DataFrame, contract: Contract) -> DataFrame:
-    """Per file: records and records that do not fit (partial aggregation, one row per file)."""
-    fits = fg.record_fits(F.col("fields"), contract)
-    return records.groupBy("path").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(~fits).alias("n_misfits"))
-
-
 def verdict_log_rows(verdicts: DataFrame) -> DataFrame:
     """(day, step, severity, message) entries: one per file and non-null verdict, plus the load."""
     steps = [("header", "header_format", "header format"), ("header", "header_contract", "header names"),
@@ -119,26 +113,41 @@ def _write_and_log(spark: SparkSession, verdicts: DataFrame, records: DataFrame,
     return LoadOutcome(verdicts=verdicts, loaded=written.drop(SOURCE_FILE))
 
 
+CHECK_COLUMNS = ["path", "stream_id", "ingest_date", "size_bytes", "header", "n_records", "n_misfits"]
+
+
 def gate_and_load(spark: SparkSession, files: DataFrame, contract: Contract, table_path: str,
                   sizes: DataFrame | None = None, gates: Gates = Gates(), log_path: str | None = None,
-                  component: str = "ingest", run_id: str | None = None, mode: str = "replace_file") -> LoadOutcome:
+                  component: str = "ingest", run_id: str | None = None, mode: str = "replace_file",
+                  large_bytes: int = LARGE_FILE_BYTES) -> LoadOutcome:
     """Check each landed file given as bytes, and load the records of those that pass.
 
     ``files`` is ``(path, content, stream_id, ingest_date)``: one row per
-    landed file, ``path`` being its landed path. Each file is parsed inside
-    its row; the parsed files are kept (memory, then disk) between the
-    verdicts and the write, so each is decompressed and cut once; a lost
-    executor recomputes its share from the input.
+    landed file, ``path`` being its landed path. Files up to ``large_bytes``
+    are parsed inside their row; larger ones are cut into lines and their
+    records assembled over blocks of lines by many tasks. Parsed data is kept
+    (memory, then disk) between the verdicts and the write, so each file is
+    decompressed and cut once; a lost executor recomputes its share.
     """
     run_id = run_id or uuid.uuid4().hex
     staged = files.select("path", "content", "stream_id", "ingest_date",
                           F.length("content").cast("long").alias("size_bytes"))
-    parsed = parsed_files(staged, keep=("stream_id", "ingest_date", "size_bytes")) \
+    small = staged.where(F.col("size_bytes") <= large_bytes)
+    large = with_text(staged.where(F.col("size_bytes") > large_bytes))
+    parsed = parsed_files(small, keep=("stream_id", "ingest_date", "size_bytes")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    verdicts = file_verdicts(parsed, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
-    outcome = _write_and_log(spark, verdicts, record_rows(parsed), contract, table_path, log_path,
+    large_records = exploded_records(large).persist(StorageLevel.MEMORY_AND_DISK)
+    large_heads = large.select("path", "stream_id", "ingest_date", "size_bytes",
+                               csvtext.first_line(F.col("text")).alias("header"))
+    checked = fg.file_fits(parsed, contract).select(*CHECK_COLUMNS).unionByName(
+        large_heads.join(fg.record_counts(large_records, contract), "path", "left")
+        .fillna(0, subset=["n_records", "n_misfits"]).select(*CHECK_COLUMNS))
+    verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
+    records = record_rows(parsed).unionByName(large_records)
+    outcome = _write_and_log(spark, verdicts, records, contract, table_path, log_path,
                              component, run_id, mode)
     parsed.unpersist()
+    large_records.unpersist()
     return outcome
 
 
@@ -157,7 +166,7 @@ def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contr
     paths = [r["path"] for r in files.select("path").distinct().collect()]
     heads = landed_headers(files, root).join(files, "path")
     records = landed_records(spark, root, paths).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = record_counts(records, contract)
+    counts = fg.record_counts(records, contract)
     checked = heads.join(counts, "path", "left").fillna(0, subset=["n_records", "n_misfits"])
     verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
     outcome = _write_and_log(spark, verdicts, records, contract, table_path, log_path, component, run_id, mode)

@@ -81,7 +81,11 @@ def parsed_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     The text is cut into records once, behind a Generate node, so the regex
     work is not repeated by later projections.
     """
-    text = with_text(files)
+    return parse_text(with_text(files), keep)
+
+
+def parse_text(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``parsed_files`` for a frame that already has ``text``."""
     staged = text.select("path", *keep, csvtext.first_line(F.col("text")).alias("header"),
                          F.inline(F.array(F.struct(csvtext.records(F.col("text")).alias("_all")))))
     recs = F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0)))
@@ -98,3 +102,38 @@ def record_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def headers(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per file: only its first line as ``header`` (no record parsing)."""
     return with_text(files).select("path", *keep, csvtext.first_line(F.col("text")).alias("header"))
+
+
+# Files above this stored size are cut into lines first and their records
+# assembled over blocks of lines by many tasks (see ``exploded_records``).
+LARGE_FILE_BYTES = 64 << 20
+LINES_PER_BLOCK = 50_000
+
+
+def exploded_records(text: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """``(path, record_no, fields)`` of files with ``text``, assembled from blocks of lines.
+
+    Only the split into lines happens in the task holding the file; finding
+    record ends, grouping lines into records, cutting cells and everything
+    after runs per block of lines, spread over the cluster.
+    """
+    from eventflow.sources.csvsplit import quote_count, records_from_lines
+
+    pieces = F.split(F.col("text"), "\n", -1)
+    # The piece after a final LF is not a line.
+    n_lines = F.size(pieces) - F.when(F.col("text").endswith("\n"), F.lit(1)).otherwise(F.lit(0))
+    lines = text.select("path", F.posexplode(F.slice(pieces, 1, n_lines)).alias("seq", "line"))
+    lines = lines.select("path", (F.col("seq") / lines_per_block).cast("long").alias("block"), "seq", "line",
+                         quote_count(F.col("line")).alias("q"))
+    return records_from_lines(lines)
+
+
+def file_records(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """``(path, record_no, fields)`` of raw files given as rows of bytes.
+
+    Files up to ``large_bytes`` (stored size) are parsed inside their row;
+    larger ones go through ``exploded_records``.
+    """
+    small = files.where(F.length("content") <= large_bytes)
+    large = files.where(F.length("content") > large_bytes)
+    return record_rows(parsed_files(small)).unionByName(exploded_records(with_text(large)))

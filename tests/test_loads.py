@@ -209,3 +209,22 @@ def test_run_log_entries_follow_gate_report(spark, sf001):
         path = e.message.rsplit(" for ", 1)[1]
         assert e.severity == severities[getattr(by_path[path], e.step)] and e.component == "ingest"
         assert e.day == by_path[path].ingest_date
+
+
+def test_large_files_load_like_small_ones(spark, scratch):
+    """Files above the size threshold go through the block-of-lines path with the same outcome."""
+    a = "raw/stream-7/2024/01/02/events_export.csv"
+    b = "raw/stream-7/2024/01/03/events_export.csv"
+    c = "raw/stream-7/2024/01/04/events_export.csv"
+    files = files_df(spark, [(a, csv_file(record(), record(title="Cart"), record(title="a\nb")), 7, date(2024, 1, 2)),
+                             (b, csv_file(record(event_date="x")), 7, date(2024, 1, 3)),
+                             (c, csv_file(header=HEADER), 7, date(2024, 1, 4))])
+    gates = Gates(size=False)
+    outs = {}
+    for name, large in (("small", 1 << 30), ("large", 0)):
+        out = gate_and_load(spark, files, EVENT_CONTRACT, f"{scratch}/{name}", gates=gates, large_bytes=large)
+        verdicts = {r.path: (r.status, r.n_rows, r.header_contract) for r in out.verdicts.collect()}
+        rows = sorted(tuple(r) for r in read_event_table(spark, f"{scratch}/{name}").collect())
+        outs[name] = (verdicts, rows)
+    assert outs["small"] == outs["large"]
+    assert outs["large"][0][a][:2] == ("OK", 3) and outs["large"][0][b][0] == "ERROR"

@@ -136,3 +136,15 @@ def test_contract_scan_on_export_files(spark):
     loaded = fg.typed_records(record_rows(checked.where("fits")), EVENT_CONTRACT)
     assert loaded.columns == ["path"] + [n for n, _ in EVENT_CONTRACT]
     assert not ({r.path for r in loaded.select("path").distinct().collect()} & bad)
+
+
+def test_contract_scan_same_for_large_file_route(spark):
+    from eventflow.plans.file_jobs import contract_scan
+
+    files = spark.read.parquet(f"{data_dir('odd')}/export_files.parquet").select("path", "content")
+    results = []
+    for large in (1 << 30, 0):
+        good, report = contract_scan(files, EVENT_CONTRACT, large_bytes=large)
+        results.append((sorted(tuple(r) for r in report.collect()),
+                        sorted(tuple(str(v) for v in r) for r in good.collect())))
+    assert results[0] == results[1]
