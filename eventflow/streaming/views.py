@@ -43,19 +43,87 @@ def page_title_totals(spark: SparkSession, work: str) -> DataFrame:
 
 # ---- daily KPIs: per-batch partial aggregates, folded on read -------------
 
+_PARTS = ("views", "users", "values")
+
+
 def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    # One folder per batch, written even when the batch holds no rows, so the
+    # partial always has a schema to read and a replayed batch replaces its own.
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_snapshot(spark: SparkSession, work: str) -> int | None:
+    """The highest batch id folded into a complete snapshot, or None."""
+    fs, root = _hadoop_fs(spark, f"{work}/snapshot")
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            base = status.getPath().toString()
+            if all(fs.exists(_hadoop_fs(spark, f"{base}/{part}/_SUCCESS")[1]) for part in _PARTS):
+                done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _folded(spark: SparkSession, work: str, part: str, upto: int | None = None) -> DataFrame:
+    """Rows of one partial: the latest snapshot plus the batches after it (up to ``upto``)."""
+    snap = latest_snapshot(spark, work)
+    if upto is not None and snap is not None and snap > upto:
+        snap = None
+    rows = spark.read.parquet(f"{work}/{part}")
+    if snap is not None:
+        rows = rows.where(F.col("batch_id") > snap)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    rows = rows.drop("batch_id")
+    if snap is not None:
+        rows = spark.read.parquet(f"{work}/snapshot/upto={snap}/{part}").unionByName(rows)
+    return rows
+
+
+def _users(rows: DataFrame) -> DataFrame:
+    return rows.select("event_date", "user_pseudo_id").distinct()
+
+
+def _views(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("event_date").agg(F.sum("page_views").cast("long").alias("page_views"))
+
+
+def _values(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("event_date", "event_value_in_usd").agg(F.sum("n").cast("long").alias("n"))
+
+
+def _snapshot(spark: SparkSession, work: str, batch_id: int) -> None:
+    """Fold the previous snapshot and every partial up to this batch into snapshot ``upto=batch_id``.
+
+    Reads then touch one snapshot and the few batches after it, however long
+    the stream has run. A snapshot is used only once all three parts are
+    complete; a batch run again rewrites its own snapshot from the same inputs.
+    """
+    for part, fold in (("views", _views), ("users", _users), ("values", _values)):
+        fold(_folded(spark, work, part, upto=batch_id)).write.mode("overwrite") \
+            .parquet(f"{work}/snapshot/upto={batch_id}/{part}")
 
 
-def start_daily_kpis(events: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_kpis(events: DataFrame, work: str, available_now: bool = True,
+                     snapshot_every: int = 20) -> StreamingQuery:
     """Keep per-batch partials: page views per date, distinct (date, user) pairs, value counts.
 
     Distinct counts are not streaming aggregates, so each micro-batch is
     pre-aggregated and written under its batch id. A batch that is run again
     after a failure overwrites its own partials, so nothing is counted twice.
+    Every ``snapshot_every`` batches the partials are folded into a snapshot.
     """
     slim = events.select("event_date", "event_name", "user_pseudo_id", "event_value_in_usd")
+    spark = events.sparkSession
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         _write_partial(batch.groupBy("event_date").agg(
@@ -65,6 +133,8 @@ def start_daily_kpis(events: DataFrame, work: str, available_now: bool = True) -
         _write_partial(batch.where(F.col("event_value_in_usd").isNotNull())
                        .groupBy("event_date", "event_value_in_usd").agg(F.count(F.lit(1)).alias("n")),
                        f"{work}/values", batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            _snapshot(spark, work, batch_id)
 
     writer = slim.writeStream.foreachBatch(fold).option("checkpointLocation", f"{work}/checkpoint")
     return _trigger(writer, available_now).start()
@@ -72,12 +142,10 @@ def start_daily_kpis(events: DataFrame, work: str, available_now: bool = True) -
 
 def daily_kpis(spark: SparkSession, work: str) -> DataFrame:
     """The KPIs over everything the stream has seen (exact lower median)."""
-    views = spark.read.parquet(f"{work}/views").groupBy("event_date").agg(
-        F.sum("page_views").cast("long").alias("page_views"))
-    users = spark.read.parquet(f"{work}/users").select("event_date", "user_pseudo_id").distinct() \
+    views = _views(_folded(spark, work, "views"))
+    users = _users(_folded(spark, work, "users")) \
         .groupBy("event_date").agg(F.count(F.lit(1)).cast("long").alias("active_users"))
-    values = spark.read.parquet(f"{work}/values").groupBy("event_date", "event_value_in_usd") \
-        .agg(F.sum("n").alias("_c"))
+    values = _values(_folded(spark, work, "values")).withColumnRenamed("n", "_c")
     median = lower_median(values, "event_date", "event_value_in_usd", "_c", "median_value_usd")
     out = (views.alias("v")
            .join(users.alias("u"), F.col("v.event_date").eqNullSafe(F.col("u.event_date")), "left")

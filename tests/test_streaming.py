@@ -36,6 +36,18 @@ def test_streaming_kpis_and_titles_equal_batch(spark, scratch):
         sorted_rows(views.page_view_totals(views.page_metrics(batch)))
 
 
+def test_streaming_kpi_snapshots_equal_batch(spark, scratch):
+    rows = golden_events(spark).collect()
+    schema = table_schema()
+    want = sorted_rows(views.daily_kpis_exact(spark.createDataFrame(rows, schema)))
+    for every in (1, 2):
+        work = f"{scratch}/snap{every}"
+        _two_waves(spark, rows, schema,
+                   lambda stream, job: sviews.start_daily_kpis(stream, job, snapshot_every=every), work)
+        assert sviews.latest_snapshot(spark, f"{work}/job") is not None
+        assert sorted_rows(sviews.daily_kpis(spark, f"{work}/job")) == want
+
+
 def test_streaming_alerts_emit_each_entry_once(spark, scratch):
     # Invented log entries, one delivered twice, one of another component.
     entries = [("r1", datetime(2024, 1, 1, 6, 0, s), date(2024, 1, 1), comp, "size", sev, f"m{s}")
