@@ -16,22 +16,40 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, as the session names it in ``spark.checkpoint.dir``.
 
-    Later steps read the files, so a lost executor costs no recomputation of
-    what led here. A session on one machine without such a folder gets a
-    temporary one; a cluster must name it in ``spark.checkpoint.dir``.
+    A session on one machine without such a setting gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        path = spark.conf.get("spark.checkpoint.dir", None)
         if not path and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
         context.setCheckpointDir(path or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder.
+
+    Later steps read the files, so a lost executor costs no recomputation of
+    what led here.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def set_aside(df: DataFrame, used: list[str], made: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all columns but ``used`` under names that clash with nothing, and how to get them back.
+
+    Those named like the columns to be ``made`` are dropped.
+    """
+    others = [c for c in df.columns if c not in {*used, *made}]
+    renamed = df.select(*used, *[F.col(f"`{c}`").alias(f"other_{k}") for k, c in enumerate(others)])
+    return renamed, [F.col(f"other_{k}").alias(c) for k, c in enumerate(others)]
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

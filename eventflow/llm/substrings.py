@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventflow.llm.common import SPACES, WORD, text_bytes, text_slices, word_spans
+from eventflow.llm.common import SPACES, WORD, set_aside, text_bytes, text_slices, word_spans
 from eventflow.sources.tables import read_table
 
 WORD_BYTES = re.compile(WORD.encode())
@@ -103,20 +103,23 @@ def cut(text: bytes, starts: np.ndarray, window: int) -> tuple[int, int, bytes]:
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, period: int = 31) -> DataFrame:
-    """``(doc_id, text, n_words, n_removed)`` of every row of ``docs (doc_id, text)``.
+    """``docs`` without passages that repeat an earlier document; ``n_words`` and ``n_removed`` count for each.
 
     A word goes if it lies in a run of ``window`` words that also starts in a
     document with a smaller ``doc_id``, judged on the texts as given; of each
     passage the first document keeps its copy, and repeats within one document
     stay. White space around what stays is left as it is. A null text counts
-    as empty. ``doc_id`` must be unique.
+    as empty, and a text of which nothing stays is empty. All other columns stay
+    as they are. ``doc_id`` must be unique.
 
     Only runs at cover positions are hashed at first, about a fifth of all;
     texts are then read again for the whole windows around those that two
     documents share. Common passages are counted before rows are exchanged and
     joined back by sort-merge, where Spark splits what is skewed.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    columns = docs.columns
+    rows, others = set_aside(docs, ["doc_id", "text"], ["n_words", "n_removed"])
+    docs = rows.select("doc_id", "text")
     found = anchors(docs, window, period)
     repeated = (found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                 .where("first < last").select("hash"))
@@ -135,15 +138,19 @@ def remove_repeats(docs: DataFrame, window: int = 50, period: int = 31) -> DataF
                 else:
                     done.append((len(text.split()), 0, text))
             n_words, n_removed, texts = zip(*done)
+            kept = [c for c in batch.schema.names if c not in ("text", "windows")]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+                *map(batch.column, kept), pa.array(texts, pa.binary()).cast(pa.string()),
+                pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*kept, "text", "n_words", "n_removed"])
 
-    return docs.join(gone, "doc_id", "left").mapInArrow(run, "doc_id long, text string, n_words long, n_removed long")
+    made = rows.drop("text").schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
+    done = rows.join(gone, "doc_id", "left").mapInArrow(run, made)
+    return done.select("doc_id", "text", *others, "n_words", "n_removed").select(
+        *[c for c in columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per document, how many repeat earlier documents, and a digest of the rest."""
-    kept = remove_repeats(read_table(spark, tables_dir, "documents"))
+    kept = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", SPACES, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

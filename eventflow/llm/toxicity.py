@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventflow.llm import gru
 from eventflow.llm.common import text_slices
@@ -16,6 +17,7 @@ from eventflow.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 16  # words
 HIDDEN = 8
+REJECTED = 0.3
 CHAR_RUNS = (3, 4, 5)
 CHAR_SLOTS = 1 << 17
 PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -124,6 +126,16 @@ class Model:
         return gru.sigmoid(self.scale * worst.astype(np.float64) + self.shift)
 
 
+@dataclass
+class Constant:
+    """What is left to say without both toxic and clean labels: the same score for every text."""
+
+    value: float
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        return np.full(len(texts), self.value)
+
+
 def calibrate(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Scale and shift that fit logits to weighted labels, by Newton steps with a little shrinkage."""
     x, fit = np.stack([logits, np.ones_like(logits)], 1).astype(np.float64), np.array([1.0, 0.0])
@@ -183,45 +195,52 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 2000, longest: int = 20_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 2000, longest: int = 20_000) -> Model | Constant:
     """Train on labelled documents: up to ``most`` of either label, drawn by hash, of up to ``longest`` characters.
 
     ``labels (doc_id, toxic)`` holds only labels that may be learned from; null
-    labels are left out. Without both labels there is nothing to learn, and
-    that is an error.
+    labels are left out. Without labelled texts of both kinds every text scores
+    the same: 1 if all are toxic, else 0.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = dict(labels.groupBy("toxic").count().collect())
-    if len(totals) < 2:
-        raise ValueError("toxic and clean labelled documents are both needed for training")
     drawn = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (0, 1)]
     texts = (docs.select("doc_id", "text").where(F.length("text") <= longest)
              .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("doc_id", "text", "toxic").collect())
-    texts.sort()
+    texts.sort(key=lambda row: (row["doc_id"], row["text"]))
+    kinds = {k for *_, k in texts}
+    if len(kinds) < 2:
+        return Constant(float(kinds == {1}))
     return train([t for _, t, _ in texts], np.array([k for *_, k in texts]), totals[1] / sum(totals.values()))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, score)`` of every row of ``docs (doc_id, text)``, over the whole text.
+def score(docs: DataFrame, model: Model | Constant) -> DataFrame:
+    """``docs`` with a ``score`` from 0 to 1 for each row, over its whole ``text``; all other columns stay.
 
     Only the text counts. Null, empty and blank texts get the score of a text
-    without words, the same for all. The model, a few MB whatever the data, is
-    sent to each executor once.
+    without words, the same for all. A column named ``score`` is replaced. The
+    model, a few MB whatever the data, is sent to each executor once.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("score")
 
     def run(batches):
         for batch in text_slices(batches):
             scores = sent.value.score(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float = REJECTED) -> DataFrame:
+    """``docs`` without those that score ``least`` or more."""
+    return score(docs, fit(docs, labels)).where(F.col("score") < least).select(*docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's score from a model trained on three quarters of the labels."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = score(docs, fit(docs, labels))
+    scored = score(docs.select("doc_id", "text"), fit(docs, labels))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= REJECTED).cast("int").alias("predicted"))
