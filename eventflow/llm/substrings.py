@@ -3,46 +3,59 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from eventflow.llm.common import SPACES, WORD, set_aside, text_bytes, text_slices, word_spans
+from eventflow.llm.common import SPACES, WORD, saved, set_aside, text_bytes, text_slices, word_spans
 from eventflow.sources.tables import read_table
 
 WORD_BYTES = re.compile(WORD.encode())
 
 
-def cover_positions(period: int) -> list[int]:
-    """A difference cover: every number below ``period`` is a difference of two entries, modulo ``period``.
+def cover_positions(period: int) -> tuple[int, ...]:
+    """The smallest difference cover: every number below ``period`` is a difference of two entries, modulo ``period``."""
+    for size in range(1, period + 1):
+        for rest in combinations(range(2, period), max(0, size - 2)):
+            cover = ((0, 1) + rest)[:size]
+            if len({(a - b) % period for a in cover for b in cover}) == period:
+                return cover
+    return tuple(range(period))
 
-    Built greedily: each entry taken is the one that adds the most differences.
-    """
-    cover, missing = [0], set(range(1, period))
-    while missing:
-        gain = lambda x: len({(x - c) % period for c in cover} & missing | {(c - x) % period for c in cover} & missing)
-        best = max(range(1, period), key=gain)
-        missing -= {(best - c) % period for c in cover} | {(c - best) % period for c in cover}
-        cover.append(best)
-    return sorted(cover)
+
+def least_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the least value among rows of its key, and whether it is the first row that has it."""
+    order = np.lexsort((values, keys))
+    new = np.append(True, keys[order][1:] != keys[order][:-1])
+    least, first = np.empty_like(values), np.zeros(len(keys), bool)
+    least[order] = values[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    first[order[new]] = True
+    return least, first
 
 
 def anchors(docs: DataFrame, window: int, period: int) -> DataFrame:
-    """``(doc_id, at, hash)``: hashes of short word runs at the cover positions of each text.
+    """``(doc_id, at)``: where short word runs start that different texts share.
 
-    Runs are ``window - period + 1`` words long. Two equal windows, wherever
-    they start, have a cover position in common within their first ``period``
-    words, and the runs that start there are equal and lie inside both.
+    Runs are ``window - period + 1`` words long and start at cover positions.
+    Two equal windows, wherever they start, have such a position in common
+    within their first ``period`` words, and the runs there are equal and lie
+    inside both. Exact copies of one text don't count as different.
+
+    A run that a batch of texts shares is known to be shared at once. Only its
+    first row there keeps the run's hash and meets those of other batches, so
+    a passage in a third of all texts makes no large group.
     """
     length = window - period + 1
     cover = np.array(cover_positions(period))
 
     def run(batches):
         for batch in text_slices(batches):
-            ids, at, hashes = [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text"))):
+            ids, copies, at, hashes = [], [], [], []
+            for doc_id, copy, text in zip(batch.column("doc_id").to_pylist(), batch.column("copy").to_pylist(),
+                                          text_bytes(batch.column("text"))):
                 joined, starts, ends = word_spans(text)
                 if len(starts) < window:
                     continue
@@ -52,24 +65,43 @@ def anchors(docs: DataFrame, window: int, period: int) -> DataFrame:
                            zip(starts[places].tolist(), ends[places + length - 1].tolist())]
                 at.append(places)
                 ids.append(np.full(len(places), doc_id))
-            if ids:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(at), pa.int32()),
-                    pa.array(np.array(hashes, np.uint64).view(np.int64))], ["doc_id", "at", "hash"])
-
-    return docs.mapInArrow(run, "doc_id long, at int, hash long")
-
-
-def extended_windows(marked: DataFrame, window: int, period: int) -> DataFrame:
-    """``(doc_id, at, high, low)``: whole windows around the shared anchors of each text, by 128-bit hash."""
+                copies.append(np.full(len(places), copy))
+            if not ids:
+                continue
+            ids, copies, at, hashes = *map(np.concatenate, (ids, copies, at)), np.array(hashes, np.uint64).view(np.int64)
+            least, first = least_by_key(hashes, copies)
+            most, _ = least_by_key(hashes, ~copies)
+            shared = least != ~most
+            own = np.where(shared & ~first, ids * np.int64(0x5851F42D4C957F2D) + at, hashes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(copies), pa.array(at.astype(np.int32)), pa.array(own), pa.array(shared)],
+                ["doc_id", "copy", "at", "hash", "shared"])
+
+    found = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        run, "doc_id long, copy long, at int, hash long, shared boolean")
+    same = Window.partitionBy("hash")
+    return (found.withColumn("shared", F.max("shared").over(same) | (F.min("copy").over(same) < F.max("copy").over(same)))
+            .where("shared").select("doc_id", "at"))
+
+
+def repeated_windows(marked: DataFrame, window: int, period: int) -> DataFrame:
+    """``(doc_id, at)``: windows that also start in a document with a smaller id.
+
+    ``marked`` has each text with its shared ``anchors``. Those are extended to
+    all whole windows that hold them, and the windows are compared by 128-bit
+    hash. Within a batch only the least document keeps a window's hash; for the
+    others the answer is known.
+    """
     def run(batches):
         for batch in text_slices(batches):
             ids, at, digests = [], [], []
             for doc_id, text, shared in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
                                             batch.column("anchors")):
+                if not shared.is_valid:
+                    continue
                 joined, starts, ends = word_spans(text)
-                near = np.zeros(len(starts) + period, np.int64)  # +1 where a reach of windows begins, -1 after it
-                places = np.sort(shared.values.to_numpy())
+                near = np.zeros(len(starts) + 1, np.int64)  # +1 where a reach of windows begins, -1 after it
+                places = shared.values.to_numpy()
                 np.add.at(near, np.maximum(places - period + 1, 0), 1)
                 np.add.at(near, places + 1, -1)
                 windows = np.flatnonzero(np.cumsum(near)[: len(starts) - window + 1])
@@ -77,13 +109,19 @@ def extended_windows(marked: DataFrame, window: int, period: int) -> DataFrame:
                             zip(starts[windows].tolist(), ends[windows + window - 1].tolist())]
                 at.append(windows)
                 ids.append(np.full(len(windows), doc_id))
-            if digests:
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(at), pa.int32()),
-                    pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], ["doc_id", "at", "high", "low"])
+            if not digests:
+                continue
+            ids, at = np.concatenate(ids), np.concatenate(at)
+            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+            owner, first = least_by_key(high, ids)
+            known = ~first & (owner < ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(at.astype(np.int32)), pa.array(np.where(known, ids, high)),
+                 pa.array(np.where(known, at, low)), pa.array(owner)], ["doc_id", "at", "high", "low", "owner"])
 
-    return marked.mapInArrow(run, "doc_id long, at int, high long, low long")
+    found = marked.mapInArrow(run, "doc_id long, at int, high long, low long, owner long")
+    owner = F.min("owner").over(Window.partitionBy("high", "low"))
+    return found.withColumn("owner", owner).where("owner < doc_id").select("doc_id", "at")
 
 
 def cut(text: bytes, starts: np.ndarray, window: int) -> tuple[int, int, bytes]:
@@ -112,31 +150,33 @@ def remove_repeats(docs: DataFrame, window: int = 50, period: int = 31) -> DataF
     as empty, and a text of which nothing stays is empty. All other columns stay
     as they are. ``doc_id`` must be unique.
 
-    Only runs at cover positions are hashed at first, about a fifth of all;
-    texts are then read again for the whole windows around those that two
-    documents share. Common passages are counted before rows are exchanged and
-    joined back by sort-merge, where Spark splits what is skewed.
+    Only runs at cover positions are hashed at first, about a fifth of all.
+    Texts are then read again for the whole windows around those that different
+    texts share. Exact copies are settled by the hash of their text alone.
     """
     columns = docs.columns
     rows, others = set_aside(docs, ["doc_id", "text"], ["n_words", "n_removed"])
-    docs = rows.select("doc_id", "text")
-    found = anchors(docs, window, period)
-    repeated = (found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select("hash"))
-    marks = found.join(repeated, "hash").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
-    windows = extended_windows(docs.join(marks, "doc_id"), window, period)
-    owners = windows.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    gone = (windows.join(owners, ["high", "low"]).where("owner < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("at").alias("windows")))
+    same = [F.xxhash64(F.lit(k), "text").alias(f"h{k}") for k in (1, 2)]
+    firsts = rows.select("doc_id", *same).groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    copies = saved(rows.select("doc_id", *same).join(firsts.where("copies > 1"), ["h1", "h2"])
+                   .where("first < doc_id").select("doc_id"))
+    marks = (anchors(rows, window, period).groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
+             .join(copies, "doc_id", "left_anti"))
+    gone = (repeated_windows(rows.join(marks, "doc_id", "left"), window, period)
+            .groupBy("doc_id").agg(F.collect_list("at").alias("windows"))
+            .unionByName(copies.withColumn("windows", F.array().cast("array<int>"))))
 
     def run(batches):
         for batch in text_slices(batches):
             done = []
             for text, starts in zip(text_bytes(batch.column("text")), batch.column("windows")):
-                if starts.is_valid:
+                words = len(text.split())
+                if not starts.is_valid or words < window:
+                    done.append((words, 0, text))
+                elif len(starts):
                     done.append(cut(text, starts.values.to_numpy(), window))
-                else:
-                    done.append((len(text.split()), 0, text))
+                else:  # a copy
+                    done.append((words, words, b""))
             n_words, n_removed, texts = zip(*done)
             kept = [c for c in batch.schema.names if c not in ("text", "windows")]
             yield pa.RecordBatch.from_arrays([
