@@ -23,7 +23,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 NEVER = np.iinfo(np.int32).max
 NO_MERGE = (NEVER, -1)
 LONG_WORD = 64
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -258,7 +258,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 
     def run(batches):
         tokenizer = loaded(sent)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most_bytes=2 << 20):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), tokenizer.encode(batch.column("text").to_pylist())], ["doc_id", "ids"])
 
