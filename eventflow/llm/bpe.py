@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventflow.llm.common import text_slices
+from eventflow.llm.common import slices, text_slices
 from eventflow.sources.tables import read_table
 
 # How byte-level tokenizers split a text into the words that merges stay within.
@@ -24,6 +24,7 @@ NEVER = np.iinfo(np.int32).max
 NO_MERGE = (NEVER, -1)
 LONG_WORD = 64
 KNOWN_WORDS = 200_000
+IDS_AT_ONCE = 1 << 19
 
 
 def byte_letters() -> dict[str, int]:
@@ -272,7 +273,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 
     def run(batches):
         tokenizer = loaded(sent)
-        for batch in batches:
+        for batch in slices(batches, "ids", IDS_AT_ONCE, pc.list_value_length):
             yield pa.RecordBatch.from_arrays([*batch.columns, tokenizer.decode(batch.column("ids"))], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -107,17 +107,22 @@ def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.append(np.flatnonzero(new), table.num_rows)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces of about ``most_bytes`` of text, at least one row each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int, length: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces in which the lengths of ``column`` add up to about ``most``, at least one row each."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes.astype(np.int64)) // most_bytes
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes.astype(np.int64)) // most
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of about ``most_bytes`` of text."""
+    return slices(batches, column, most_bytes, pc.binary_length)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """Texts as UTF-8 bytes; null counts as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
