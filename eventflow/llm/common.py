@@ -116,9 +116,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int, length: Ca
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # workers are kept for later stages
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of about ``most_bytes`` of text."""
     return slices(batches, column, most_bytes, pc.binary_length)
 

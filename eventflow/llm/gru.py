@@ -8,7 +8,7 @@ Weights = dict[str, np.ndarray]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 def new_weights(inputs: int, hidden: int, draw: np.random.Generator) -> Weights:
