@@ -40,8 +40,7 @@ def draw_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, text)``: token ids, and the text that they decode to."""
-    definition = bpe.read_definition()
-    coded = bpe.decode(bpe.encode(docs, definition), definition)
+    coded = bpe.encode(docs, bpe.read_definition(), with_text=True)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 

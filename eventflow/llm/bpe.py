@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventflow.llm.common import slices, text_slices
+from eventflow.llm.common import map_texts, slices, text_slices
 from eventflow.sources.tables import read_table
 
 # How byte-level tokenizers split a text into the words that merges stay within.
@@ -247,24 +247,27 @@ def loaded(definition) -> Tokenizer:
     return LOADED[key]
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
+def encode(docs: DataFrame, definition: str, with_text: bool = False) -> DataFrame:
     """``(doc_id, ids)`` of every row of ``docs (doc_id, text)``; a null or empty text has no ids.
 
     Longest matches are proposed for each distinct word of a batch, all pairs
     of neighbouring tokens are tested at once, and only words with a pair that
-    a merge would break go through their merges. The definition, a file of a
-    few MB whatever the data, is sent to each executor once.
+    a merge would break go through their merges. ``with_text`` adds the ``text``
+    that the ids decode to, as ``decode`` does, in the same pass. The definition, a
+    file of a few MB whatever the data, is sent to each executor once.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
+    names = ["doc_id", "ids", "text"][: 2 + with_text]
 
     def run(batches):
         tokenizer = loaded(sent)
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), tokenizer.encode(batch.column("text").to_pylist())], ["doc_id", "ids"])
+            ids = tokenizer.encode(batch.column("text").to_pylist())
+            text = [tokenizer.decode(ids)] if with_text else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, *text], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, ids array<int>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
+                     "doc_id long, ids array<int>" + ", text string" * with_text)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -276,13 +279,12 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
         for batch in slices(batches, "ids", IDS_AT_ONCE, pc.list_value_length):
             yield pa.RecordBatch.from_arrays([*batch.columns, tokenizer.decode(batch.column("ids"))], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return map_texts(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, text string")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from those."""
-    definition = read_definition()
-    coded = decode(encode(read_table(spark, tables_dir, "documents"), definition), definition)
+    coded = encode(read_table(spark, tables_dir, "documents"), read_definition(), with_text=True)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))

@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 # What separates words, everywhere in this package: space and the control
 # characters tab to carriage return. ``bytes.split()`` splits at the same ones.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+BATCH_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -124,6 +126,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_by
     return slices(batches, column, most_bytes, pc.binary_length)
 
 
+def map_texts(df: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` with batches bounded by bytes, as texts can be very long.
+
+    The bound is a setting of the session, which Spark reads when the rows are needed.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """Texts as UTF-8 bytes; null counts as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]

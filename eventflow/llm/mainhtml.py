@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventflow.llm.common import text_slices
+from eventflow.llm.common import map_texts, text_slices
 from eventflow.llm.dom import Page, read_page
 from eventflow.sources.tables import read_table
 
@@ -197,8 +197,8 @@ def extract(pages: DataFrame, model: Model) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(sent.value.main_text(batch.column("html").to_pylist()), pa.string())],
                 ["page_id", "url", "text"])
 
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
-        run, "page_id long, url string, text string")
+    columns = [F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")]
+    return map_texts(pages.select(*columns), run, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

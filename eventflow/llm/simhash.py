@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventflow.llm.common import deal_hot_groups, saved, text_bytes, text_slices, whole_groups, word_spans
+from eventflow.llm.common import deal_hot_groups, map_texts, saved, text_bytes, text_slices, whole_groups, word_spans
 from eventflow.llm.components import components
 from eventflow.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                 [batch.column("doc_id"), pa.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column("text"))], pa.int64())],
                 ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, fingerprint long")
 
 
 def segment_masks(max_distance: int, segments: int) -> list[tuple[int, list[int]]]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from eventflow.llm.common import SPACES, WORD, saved, set_aside, text_bytes, text_slices, word_spans
+from eventflow.llm.common import SPACES, WORD, map_texts, saved, set_aside, text_bytes, text_slices, word_spans
 from eventflow.sources.tables import read_table
 
 WORD_BYTES = re.compile(WORD.encode())
@@ -77,8 +77,7 @@ def anchors(docs: DataFrame, window: int, period: int) -> DataFrame:
                 [pa.array(ids), pa.array(copies), pa.array(at.astype(np.int32)), pa.array(own), pa.array(shared)],
                 ["doc_id", "copy", "at", "hash", "shared"])
 
-    found = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
-        run, "doc_id long, copy long, at int, hash long, shared boolean")
+    found = map_texts(docs.select("doc_id", F.xxhash64("text").alias("copy"), "text"), run, "doc_id long, copy long, at int, hash long, shared boolean")
     same = Window.partitionBy("hash")
     return (found.withColumn("shared", F.max("shared").over(same) | (F.min("copy").over(same) < F.max("copy").over(same)))
             .where("shared").select("doc_id", "at"))
@@ -119,7 +118,7 @@ def repeated_windows(marked: DataFrame, window: int, period: int) -> DataFrame:
                 [pa.array(ids), pa.array(at.astype(np.int32)), pa.array(np.where(known, ids, high)),
                  pa.array(np.where(known, at, low)), pa.array(owner)], ["doc_id", "at", "high", "low", "owner"])
 
-    found = marked.mapInArrow(run, "doc_id long, at int, high long, low long, owner long")
+    found = map_texts(marked, run, "doc_id long, at int, high long, low long, owner long")
     owner = F.min("owner").over(Window.partitionBy("high", "low"))
     return found.withColumn("owner", owner).where("owner < doc_id").select("doc_id", "at")
 
@@ -184,7 +183,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, period: int = 31) -> DataF
                 pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*kept, "text", "n_words", "n_removed"])
 
     made = rows.drop("text").schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
-    done = rows.join(gone, "doc_id", "left").mapInArrow(run, made)
+    done = map_texts(rows.join(gone, "doc_id", "left"), run, made)
     return done.select("doc_id", "text", *others, "n_words", "n_removed").select(
         *[c for c in columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventflow.llm import gru
-from eventflow.llm.common import text_slices
+from eventflow.llm.common import map_texts, text_slices
 from eventflow.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 16  # words
@@ -229,7 +229,7 @@ def score(docs: DataFrame, model: Model | Constant) -> DataFrame:
             scores = sent.value.score(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return map_texts(docs, run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = REJECTED) -> DataFrame:
