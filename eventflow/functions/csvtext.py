@@ -24,8 +24,8 @@ RECORD_PATTERN = r'((?:[^"\n]*+"[^"]*+(?:"|\z))*+[^"\n]*+)(?:\n|\z)'
 CELL_PATTERN = r'(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # The format a header line must have: two or more plain names.
 HEADER_PATTERN = r"^([A-Za-z0-9_]+,)+[A-Za-z0-9_]+$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def records(text: Column) -> Column:

@@ -33,7 +33,9 @@ def params_schema(slots: tuple[str, ...] = SLOTS, slot_types: dict[str, str] | N
 def param_array(col: Column | str = "event_params", slots: tuple[str, ...] = SLOTS,
                 slot_types: dict[str, str] | None = None) -> Column:
     """The parameter array of each event; null when there is none."""
-    parsed = F.from_json(_col(col), params_schema(slots, slot_types), JSON_OPTIONS)
+    # from_json stops after the first value; as an array item, a cell with more text after it is invalid.
+    whole = F.json_array_length(F.concat(F.lit("["), _col(col), F.lit("]"))) == 1
+    parsed = F.from_json(F.when(whole, _col(col)), params_schema(slots, slot_types), JSON_OPTIONS)
     return parsed.getField("event_params")
 
 

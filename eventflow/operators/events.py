@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from eventflow.contract import TABLE_COLUMNS
 from eventflow.functions.dates import parse_event_date
 from eventflow.functions.grades import grade_ratio
-from eventflow.functions.params import JSON_OPTIONS, SLOTS, json_scalar, param_array
+from eventflow.functions.params import JSON_OPTIONS, SLOT_TYPES, SLOTS, json_scalar, param_array
 from eventflow.operators.views import with_param
 
 EVENT_KEYS = ["event_timestamp", "event_name", "user_pseudo_id", "stream_id", "ingest_date"]
@@ -32,11 +32,15 @@ def param_lookup(events: DataFrame, key: str = "page_title", on_duplicate: str =
 
 def unnest_event_params(events: DataFrame, keep: list[str] = EVENT_KEYS) -> DataFrame:
     """One row per parameter entry, with its 0-based position and typed slots."""
-    staged = events.select(*keep, F.posexplode(param_array("event_params")).alias("param_index", "p"))
+    kinds = {**SLOT_TYPES, "string_value": "variant"}  # as text, a number or an object would pass for a string
+    params = param_array("event_params", slot_types=kinds)
+    staged = events.select(*keep, F.posexplode(params).alias("param_index", "p"))
+    text = F.when(F.schema_of_variant("p.value.string_value") == "STRING",
+                  F.try_variant_get("p.value.string_value", "$", "string"))
     return staged.select(
         *keep, F.col("param_index").cast("int"),
         F.col("p.key").alias("key"),
-        *[F.col(f"p.value.{s}").alias(s) for s in SLOTS])
+        *[text.alias(s) if s == "string_value" else F.col(f"p.value.{s}").alias(s) for s in SLOTS])
 
 
 def json_extract_array(events: DataFrame) -> DataFrame:

@@ -158,7 +158,8 @@ def file_profile(files_text: DataFrame) -> DataFrame:
         (F.hex(F.substring("data", 1, 3)) == "EFBBBF").alias("has_bom"),
         text.contains("\r\n").alias("has_crlf"),
         text.contains('"').alias("has_quotes"),
-        F.exists("_recs", lambda r: r.contains("\n")).alias("has_embedded_newlines"))
+        F.exists("_recs", lambda r: F.exists(F.regexp_extract_all(r, F.lit(r'"[^"]*+'), 0),
+                                             lambda cell: cell.rlike(r"[\r\n]"))).alias("has_embedded_newlines"))
 
 
 def quote_outlier_scan(files_text: DataFrame) -> DataFrame:

@@ -44,14 +44,13 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, by: tuple[str, ...] = ()
 def running_counts(counts: DataFrame, by: str, value: str, n: str = "_c") -> DataFrame:
     """Add ``_upto`` (rows with a value at or below this one, within ``by``) and ``_total``.
 
-    ``counts`` holds one row per (by, value) with its row count ``n``. The rows
-    are range-partitioned on (by, value) into blocks, so a group with very many
-    distinct values is spread over several tasks; each block's starting count
-    comes from a running sum over the small table of block totals.
+    ``counts`` holds one row per (by, value) with its row count ``n``. Values
+    fall into blocks about 2 % wide, worked out from the value alone, so a group
+    with very many distinct values is spread over several tasks; each block's
+    starting count comes from a running sum over the small table of block totals.
     """
-    parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
-    ranged = (counts.repartitionByRange(parts, F.col(by).asc_nulls_first(), F.col(value).asc())
-              .withColumn("_block", F.spark_partition_id()))
+    size = F.floor(32 * F.log2(1 + F.abs(F.col(value).cast("double"))))
+    ranged = counts.withColumn("_block", F.when(F.col(value) < 0, -size).otherwise(size))
     totals = ranged.groupBy(by, "_block").agg(F.sum(n).alias("_bt"))
     earlier = Window.partitionBy(by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(F.col(by).alias("_by"), F.col("_block").alias("_blk"),

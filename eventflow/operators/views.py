@@ -254,7 +254,7 @@ FROM (
               ELSE get(m, 0).value.string_value END AS page_title
   FROM (SELECT event_date, event_params FROM {source} WHERE event_name = 'page_view')
   LATERAL VIEW inline(array(struct(filter(
-      from_json(event_params, 'event_params array<struct<key: string, value: struct<string_value: string>>>',
+      from_json(CASE WHEN json_array_length(concat('[', event_params, ']')) = 1 THEN event_params END, 'event_params array<struct<key: string, value: struct<string_value: string>>>',
                 map('allowSingleQuotes', 'false')).event_params,
       p -> p.key = 'page_title') AS m))) t)
 WHERE page_title IS NOT NULL

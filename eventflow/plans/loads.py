@@ -20,7 +20,7 @@ from eventflow.functions.grades import grade_ratio, status_to_severity, worst_st
 from eventflow.operators import filegates as fg
 from eventflow.sources.csvfiles import LARGE_FILE_BYTES, exploded_records, parsed_files, record_rows, with_text
 from eventflow.sources.csvsplit import landed_headers, landed_records
-from eventflow.sources.eventtable import (SOURCE_FILE, append_log, log_entries, read_event_table,
+from eventflow.sources.eventtable import (SOURCE_FILE, append_log, clear_files, log_entries, read_event_table,
                                           write_event_rows)
 
 Contract = list[tuple[str, str]]
@@ -106,6 +106,8 @@ def _write_and_log(spark: SparkSession, verdicts: DataFrame, records: DataFrame,
     ok_paths = verdicts.where(F.col("status") == "OK").select("path", "ingest_date")
     passing = records.join(ok_paths, "path").withColumn(SOURCE_FILE, F.col("path"))
     write_event_rows(fg.typed_records(passing, contract, keep=("ingest_date", SOURCE_FILE)), table_path, mode=mode)
+    if mode == "replace_file":
+        clear_files(spark, table_path, verdicts.where("status = 'OK' AND n_rows = 0").select("path"))
     if log_path:
         append_log(log_entries(verdict_log_rows(verdicts), run_id, component), log_path)
     written = read_event_table(spark, table_path, with_source=True).join(
@@ -163,11 +165,14 @@ def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contr
     Per-file record counts are a partial aggregation (one row per file).
     """
     run_id = run_id or uuid.uuid4().hex
-    paths = [r["path"] for r in files.select("path").distinct().collect()]
-    heads = landed_headers(files, root).join(files, "path")
+    heads = landed_headers(files, root).persist(StorageLevel.MEMORY_AND_DISK)
+    paths = [r["path"] for r in heads.where("readable").select("path").distinct().collect()]
+    heads = heads.join(files, "path")
     records = landed_records(spark, root, paths).persist(StorageLevel.MEMORY_AND_DISK)
     counts = fg.record_counts(records, contract)
     checked = heads.join(counts, "path", "left").fillna(0, subset=["n_records", "n_misfits"])
+    # A damaged file fails as a whole; none of its records is loaded.
+    checked = checked.withColumn("n_misfits", F.when(F.col("readable"), F.col("n_misfits")).otherwise(1)).drop("readable")
     verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
     outcome = _write_and_log(spark, verdicts, records, contract, table_path, log_path, component, run_id, mode)
     records.unpersist()

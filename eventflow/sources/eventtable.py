@@ -13,6 +13,8 @@ the table's bookkeeping column.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from eventflow.contract import TABLE_COLUMNS, table_schema
@@ -61,6 +63,23 @@ def write_event_rows(rows: DataFrame, path: str, mode: str = "replace_file") ->
         raise ValueError(f"mode must be 'replace_file' or 'append', not {mode!r}")
 
 
+def clear_files(spark: SparkSession, path: str, files: DataFrame) -> None:
+    """Replace the rows of ``files (path)`` with none: files that passed, but hold no records any more.
+
+    A dynamic overwrite leaves partitions without new rows as they are, so each
+    of these is overwritten by itself. Only files that had rows before count.
+    """
+    if not _exists(spark, path) or files.isEmpty():
+        return
+    stored = spark.read.schema(stored_schema()).parquet(path)
+    old = stored.select(SOURCE_FILE, F.col("_metadata.file_path").alias("file")).join(
+        files.withColumnRenamed("path", SOURCE_FILE), SOURCE_FILE, "left_semi")
+    folders = old.select(F.regexp_replace("file", "/[^/]*$", "").alias("folder")).distinct().collect()
+    nothing = spark.createDataFrame([], stored_schema()).drop("ingest_date", SOURCE_FILE)
+    for (folder,) in folders:
+        nothing.write.mode("overwrite").parquet(unquote(folder))
+
+
 def append_log(entries: DataFrame, path: str) -> None:
     """Append run-log entries, partitioned by ``day``."""
     entries.select(*LOG_COLUMNS).write.mode("append").partitionBy("day").parquet(path)

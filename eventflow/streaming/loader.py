@@ -27,6 +27,7 @@ def landed_file_stream(spark: SparkSession, landing_root: str, files_per_batch:
     """Files under ``landing_root/raw`` as they appear, oldest first, paths relative to the root."""
     base = landing_root.rstrip("/")
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("maxFileAge", "36500d")  # a file that lands late is loaded like any other
               .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
               .load(f"{base}/raw"))
     start = F.instr(F.col("path"), base + "/raw/") + F.lit(len(base) + 1)

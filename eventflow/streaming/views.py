@@ -76,7 +76,7 @@ def latest_snapshot(spark: SparkSession, work: str) -> int | None:
 def _folded(spark: SparkSession, work: str, part: str, upto: int | None = None) -> DataFrame:
     """Rows of one partial: the latest snapshot plus the batches after it (up to ``upto``)."""
     snap = latest_snapshot(spark, work)
-    if upto is not None and snap is not None and snap > upto:
+    if upto is not None and snap is not None and snap >= upto:  # never read the snapshot being written
         snap = None
     rows = spark.read.parquet(f"{work}/{part}")
     if snap is not None:
