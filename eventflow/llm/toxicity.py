@@ -119,11 +119,11 @@ class Model:
         return np.concatenate([gru.logits(w, projected, windows[k:k + 2048]) for k in range(0, len(windows), 2048)])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """From 0 to 1 for each text: its worst window, calibrated. A text without words gets what silence scores."""
+        """From 0 to 1 for each text: its worst window, calibrated. A text without words scores 0."""
         words, codes, counts = coded(texts)
         windows, first = windows_of(codes, counts)
         worst = np.maximum.reduceat(self.windows(self.inputs.of(words), windows), first)
-        return gru.sigmoid(self.scale * worst.astype(np.float64) + self.shift)
+        return np.where(counts > 0, gru.sigmoid(self.scale * worst.astype(np.float64) + self.shift), 0.0)
 
 
 @dataclass
@@ -147,7 +147,7 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tup
     return float(max(fit[0], 0.05)), float(fit[1])
 
 
-def train(texts: list[str], labels: np.ndarray, toxic_share: float, rounds: int = 4, epochs: int = 4, seed: int = 7) -> Model:
+def train(texts: list[str], labels: np.ndarray, toxic_share: float, rounds: int = 4, steps: int = 120, seed: int = 7) -> Model:
     """Fit the network to labelled texts.
 
     Only whole texts are labelled, so it learns from the window of each that
@@ -165,7 +165,7 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, rounds: int
         windows, first = windows_of(np.concatenate([cuts[i] for i in own] or [codes[:0]]), counts[own])
         parts.append((features, windows, np.append(first, len(windows)), labels[own]))
     model = Model(None, gru.new_weights(parts[0][0].shape[1], HIDDEN, draw))
-    steps = gru.Adam(model.weights, 0.01)
+    adam = gru.Adam(model.weights, 0.01)
     for turn in range(rounds):
         chosen = []
         for features, windows, first, marks in parts:
@@ -174,13 +174,12 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, rounds: int
             for a, b, mark in zip(first, first[1:], marks):
                 picks = {a + int(np.argmax(looks[a:b]))} | (set() if mark else {int(draw.integers(a, b))})
                 chosen += [(features, windows[p], mark) for p in picks]
-        for _ in range(epochs):
-            order = draw.permutation(len(chosen))
-            for k in range(0, len(order), 128):
-                some = [chosen[i] for i in order[k:k + 128]]
-                inputs = np.stack([f[w] for f, w, _ in some], 1)
-                real = np.stack([w >= 0 for _, w, _ in some], 1).astype(np.float32)
-                steps.step(gru.gradients(model.weights, inputs, real, np.array([m for *_, m in some], np.float32)))
+            chosen += [(features, np.full(WINDOW, -1), 0)] * (len(marks) // 10 + 1)  # silence is clean
+        for _ in range(steps):
+            some = [chosen[i] for i in draw.integers(0, len(chosen), 128)]
+            inputs = np.stack([f[w] for f, w, _ in some], 1)
+            real = np.stack([w >= 0 for _, w, _ in some], 1).astype(np.float32)
+            adam.step(gru.gradients(model.weights, inputs, real, np.array([m for *_, m in some], np.float32)))
     worst = np.concatenate([np.maximum.reduceat(model.windows(f, w), first[:-1]) for f, w, first, _ in parts if len(w)])
     marks = np.concatenate([p[3] for p in parts])
     share = max(marks.mean(), 1e-6)
@@ -217,8 +216,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 2000, longest: int = 20_
 def score(docs: DataFrame, model: Model | Constant) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 for each row, over its whole ``text``; all other columns stay.
 
-    Only the text counts. Null, empty and blank texts get the score of a text
-    without words, the same for all. A column named ``score`` is replaced. The
+    Only the text counts. Null, empty and blank texts score 0. A column named ``score`` is replaced. The
     model, a few MB whatever the data, is sent to each executor once.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
