@@ -23,6 +23,11 @@ def _names(contract: Contract) -> F.Column:
     return F.array(*[F.lit(n) for n, _ in contract])
 
 
+def names_match(header: F.Column, contract: Contract) -> F.Column:
+    """A well-formed header with the contract's names, in order and case."""
+    return csvtext.header_ok(header) & (F.split(header, ",") == _names(contract))
+
+
 def header_format_check(parsed: DataFrame) -> DataFrame:
     """Every file: its first line and whether it has the header format."""
     ok = csvtext.header_ok(F.col("header"))
@@ -61,9 +66,15 @@ def record_contract_check(records: DataFrame, contract: Contract) -> DataFrame:
 
 
 def file_fits(parsed: DataFrame, contract: Contract) -> DataFrame:
-    """Add ``n_records``, ``n_misfits`` and ``fits`` per file (every record fits)."""
-    misfits = F.size(F.filter("rows", lambda r: ~record_fits(r, contract)))
-    return parsed.select("*", F.size("rows").cast("long").alias("n_records"),
+    """Add ``n_records``, ``n_misfits`` and ``fits`` per file (every record fits).
+
+    Cells are cut record by record; the array of one element holds them while they are tested.
+    """
+    def misfit(record: F.Column) -> F.Column:
+        return F.exists(F.array(csvtext.cells(record)), lambda fields: ~record_fits(fields, contract))
+
+    misfits = F.size(F.filter("recs", misfit))
+    return parsed.select("*", F.size("recs").cast("long").alias("n_records"),
                          misfits.cast("long").alias("n_misfits")) \
         .withColumn("fits", F.col("n_misfits") == 0)
 
@@ -105,36 +116,40 @@ def votes_to_types(votes: DataFrame, names: list[str]) -> DataFrame:
     return votes.select(F.inline(F.array(*entries))).select(F.col("ordinal").cast("int"), "name", "type")
 
 
-def schema_drift_check(parsed: DataFrame, records: DataFrame, contract: Contract) -> DataFrame:
+def schema_drift_check(records: DataFrame, contract: Contract) -> DataFrame:
     """Per file with a well-formed header: each header or contract column, expected vs shown type.
 
-    Cells are voted on per (file, position) with partial aggregation; the
-    contract (tens of rows) is a literal array, so no join fans out.
+    ``records`` is ``(path, header, fields)``; a file without records has one
+    row with null ``fields``. Cells are voted on per file and position with
+    partial aggregation; a file's votes, one per column, then meet its header
+    and the contract inside one row.
     """
-    ok_files = parsed.where(csvtext.header_ok(F.col("header"))).select("path", "header")
-    names = ok_files.select("path", F.posexplode(F.split("header", ",")).alias("pos", "name"))
-    cells = records.join(ok_files.select("path"), "path", "left_semi") \
-        .select("path", F.posexplode("fields").alias("pos", "cell"))
-    votes = cells.groupBy("path", "pos").agg(
+    cells = records.where(csvtext.header_ok(F.col("header"))).select(
+        "path", "header", F.posexplode_outer("fields").alias("pos", "cell"))
+    votes = cells.groupBy("path", "header", "pos").agg(F.struct(
         F.bool_and(csvtext.fits_integer(F.col("cell"))).alias("all_int"),
         F.bool_and(csvtext.fits_number(F.col("cell"))).alias("all_num"),
-        F.bool_or(F.col("cell").isNotNull()).alias("any_value"))
-    shown = names.join(votes, ["path", "pos"], "left").select(
-        "path", "name",
-        csvtext.inferred_type(F.coalesce("all_int", F.lit(True)), F.coalesce("all_num", F.lit(True)),
-                              F.coalesce("any_value", F.lit(False))).alias("actual_type"),
-        F.coalesce("all_int", F.lit(True)).alias("all_int"),
-        F.coalesce("all_num", F.lit(True)).alias("all_num"))
-    expected = ok_files.select("path", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("name"), F.lit(t).alias("expected_type")) for n, t in contract])))
-    both = expected.join(shown, ["path", "name"], "full_outer")
-    fits_expected = (F.when(F.col("expected_type") == "INTEGER", F.col("all_int"))
-                     .when(F.col("expected_type") == "FLOAT", F.col("all_num")).otherwise(F.lit(True)))
-    change = (F.when(F.col("actual_type").isNull(), F.lit("missing"))
+        F.bool_or(F.col("cell").isNotNull()).alias("any_value")).alias("vote"))
+    files = votes.groupBy("path", "header").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.coalesce("pos", F.lit(-1)), "vote"))).alias("votes"))
+    names = F.split("header", ",")
+    shown = F.transform(names, lambda n, i: F.struct(n.alias("name"), i.alias("pos")))
+    absent = F.transform(F.array_except(_names(contract), names),
+                         lambda n: F.struct(n.alias("name"), F.lit(None).cast("int").alias("pos")))
+    types = F.create_map(*[F.lit(v) for pair in contract for v in pair])
+    columns = files.select("path", "votes", F.inline(F.concat(shown, absent))).select(
+        "path", "name", "pos", F.try_element_at(types, F.col("name")).alias("expected_type"),
+        F.try_element_at("votes", F.col("pos")).alias("vote"))
+    all_int, all_num = (F.coalesce(F.col(f"vote.{v}"), F.lit(True)) for v in ("all_int", "all_num"))
+    actual = F.when(F.col("pos").isNotNull(), csvtext.inferred_type(
+        all_int, all_num, F.coalesce("vote.any_value", F.lit(False))))
+    fits_expected = (F.when(F.col("expected_type") == "INTEGER", all_int)
+                     .when(F.col("expected_type") == "FLOAT", all_num).otherwise(F.lit(True)))
+    change = (F.when(F.col("pos").isNull(), F.lit("missing"))
               .when(F.col("expected_type").isNull(), F.lit("extra"))
               .when(~fits_expected, F.lit("retyped")))
-    return both.select("path", "name", "expected_type", "actual_type", change.alias("change"),
-                       F.when(change.isNull(), F.lit("OK")).otherwise(F.lit("ERROR")).alias("status"))
+    return columns.select("path", "name", "expected_type", actual.alias("actual_type"), change.alias("change"),
+                          F.when(change.isNull(), F.lit("OK")).otherwise(F.lit("ERROR")).alias("status"))
 
 
 def file_profile(files_text: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ single task. Here the rank of a value is 1 plus the number of rows with a
 strictly larger value, computed on the *distinct* values only: their counts
 are aggregated in parallel, the running sum runs over one row per distinct
 value (at most sqrt(2N) of them when the values are counts adding up to N),
-and the ranks are joined back on the value. The join side is small, so
-adaptive execution turns it into a broadcast join once its size is measured.
+and the ranks are joined back on the value. Most rows share a few small
+values, so that join must not deal rows out by value: ranks over all rows are
+broadcast, which the bound allows (some tens of MB for 10^12 counted events).
+Ranks within groups have no such bound; there adaptive execution broadcasts
+them once their size is measured, or splits the frequent values.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, by: tuple[str, ...] = ()
 
     Ties share a rank and leave a gap (1, 1, 3). With ``max_rank`` only rows
     ranked at or below it are kept, ties at the cut included; the cut is
-    applied to the small table of distinct values before the join.
+    applied to the small table of distinct values before the join. Without
+    ``by``, ``value`` must be a count of events.
     """
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows_with_value"))
     w = (Window.partitionBy(*by).orderBy(F.col(value).desc())
@@ -34,7 +38,7 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, by: tuple[str, ...] = ()
         ranks = ranks.where(F.col(rank_col) <= max_rank)
     keys = [*by, value]
     left = df.alias("_l")
-    right = ranks.alias("_r")
+    right = (ranks if by else F.broadcast(ranks)).alias("_r")
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
     joined = left.join(right, cond, "inner")

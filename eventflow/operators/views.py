@@ -284,7 +284,7 @@ ranks AS (
          CAST(1 + coalesce(sum(n) OVER (ORDER BY total_page_views DESC
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS page_rank
   FROM (SELECT total_page_views, count(*) AS n FROM totals GROUP BY total_page_views))
-SELECT t.page_title, t.total_page_views, r.page_rank FROM totals t JOIN ranks r USING (total_page_views)
+SELECT /*+ BROADCAST(r) */ t.page_title, t.total_page_views, r.page_rank FROM totals t JOIN ranks r USING (total_page_views)
 """
 
 

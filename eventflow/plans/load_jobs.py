@@ -13,6 +13,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventflow.contract import contract_frame, contract_pairs
@@ -24,8 +25,8 @@ from eventflow.plans.loads import Gates, gate_and_load, landed_sizes
 from eventflow.session import shared_dir
 from eventflow.sources.contractfile import contract_from_schema, read_contract, save_contract
 from eventflow.sources.csvfiles import headers, parsed_files, record_rows
-from eventflow.sources.eventtable import SOURCE_FILE, append_log, log_entries, table_exists, write_event_rows
-from eventflow.sources.objectstore import write_once
+from eventflow.sources.eventtable import append_log, log_entries, table_exists
+from eventflow.sources.objectstore import read_back, write_once
 from eventflow.sources.tables import read_events, read_table, table_path
 
 DROP_PATTERN = r"^drop/stream-[0-9]+/events_export\.csv$"
@@ -46,36 +47,43 @@ def _export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, files: DataFrame,
-                  contract: list[tuple[str, str]], work: str, component: str = "ingest",
+                  contract: list[tuple[str, str]] | None, work: str, component: str = "ingest",
                   load_listed: bool = True) -> tuple[DataFrame, DataFrame]:
     """Land requested files (write-once), gate them, load those that pass.
 
     ``requests`` is ``(source_path, ingest_date)``; ``objects`` the listing of
     the landing area; ``files`` the bytes ``(path, content)`` of sources and
     of already landed targets. A target that is listed already is loaded as
-    it is when ``load_listed``, else left alone. Returns (per-request outcome,
+    it is when ``load_listed``, else left alone. One request per target is
+    chosen before any bytes are read, and what is loaded is the landed copy,
+    also when an earlier run wrote it. Without a ``contract`` the saved one is
+    used; the first run infers it and saves it. Returns (per-request outcome,
     loaded rows).
     """
     run_id = uuid.uuid4().hex
     planned = landing.plan_landing(requests, objects).cache()
+    chosen = landing.latest_request_per_target(planned.where(F.col("action").isin("copied", "skipped"))).cache()
     content = files.select(F.col("path").alias("_p"), "content")
-    copies = (planned.where(F.col("action") == "copied")
-              .join(content, F.col("source_path") == F.col("_p")).drop("_p"))
-    one_per_target = landing.latest_request_per_target(copies)
-    write_once(one_per_target.select("target_path", "content"), f"{work}/landing").count()
-    # Bytes to check: the copied source, or the already landed target.
-    to_load = ["copied", "skipped"] if load_listed else ["copied"]
-    landed = (planned.where(F.col("action").isin(*to_load))
-              .withColumn("_bytes_from", F.when(F.col("action") == "copied", F.col("source_path"))
-                          .otherwise(F.col("target_path")))
-              .join(content, F.col("_bytes_from") == F.col("_p"), "left"))
-    to_check = landing.latest_request_per_target(landed).select(
+    to_copy = chosen.where(F.col("action") == "copied")
+    copies = write_once(to_copy.join(content, F.col("source_path") == F.col("_p")), f"{work}/landing").cache()
+    copies.count()
+    landed = read_back(copies, f"{work}/landing")
+    if load_listed:
+        listed = chosen.where(F.col("action") == "skipped").join(content, F.col("target_path") == F.col("_p"))
+        landed = landed.unionByName(listed.select("target_path", "content"))
+    to_load = chosen if load_listed else to_copy
+    to_check = to_load.join(landed, "target_path", "left").select(
         F.col("target_path").alias("path"), F.coalesce("content", F.lit(b"").cast("binary")).alias("content"),
         "stream_id", "ingest_date")
     sizes = landed_sizes(objects).unionByName(
-        one_per_target.select("stream_id", "ingest_date", F.length("content").cast("long").alias("size_bytes")))
+        to_copy.join(copies, "target_path").select("stream_id", "ingest_date", "size_bytes"))
+    inferred = contract is None
+    if inferred:
+        contract = saved_or_inferred_contract(spark, to_check, f"{work}/contract.json")
     outcome = gate_and_load(spark, to_check, contract, f"{work}/tables/web_events", sizes=sizes, gates=Gates(),
                             log_path=f"{work}/run_log", component=component, run_id=run_id)
+    if inferred:
+        save_contract(contract, f"{work}/contract.json")
     landing_log = planned.select(
         F.col("ingest_date").alias("day"),
         F.when(F.col("action") == "missing", F.lit("presence")).otherwise(F.lit("land")).alias("step"),
@@ -89,7 +97,10 @@ def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame,
 
 
 def ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load each requested drop newer than the table's latest ingest date."""
+    """Load each requested drop newer than the table's latest ingest date.
+
+    With an empty contract table, the first run infers the contract from the files it loads.
+    """
     latest = read_events(spark, tables_dir).agg(F.max("ingest_date")).first()[0]
     manifest = read_table(spark, tables_dir, "load_manifest")
     requests = manifest.where(F.col("source_path").rlike(DROP_PATTERN))
@@ -97,7 +108,7 @@ def ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         requests = requests.where(F.col("ingest_date") > F.lit(latest))
     _, loaded = land_and_load(spark, requests.select("source_path", "ingest_date"),
                               read_table(spark, tables_dir, "bucket_objects"), _export_files(spark, tables_dir),
-                              _contract(spark, tables_dir), workspace(spark, tables_dir, "ingest_daily"))
+                              _contract(spark, tables_dir) or None, workspace(spark, tables_dir, "ingest_daily"))
     return loaded
 
 
@@ -155,28 +166,36 @@ def most_common_header(files_headers: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("count").desc(), F.col("header").asc()).limit(1).select("header")
 
 
-def first_load(spark: SparkSession, files: DataFrame, work: str) -> DataFrame:
-    """Infer types, create the table, load the files and save the contract.
+def saved_or_inferred_contract(spark: SparkSession, files: DataFrame, path: str) -> list[tuple[str, str]]:
+    """The contract saved at ``path``; without one, the names and types that ``files (path, content)`` show.
 
-    With a saved contract already present, it is reused as is.
+    Names are those of the most common header; types are inferred from its
+    files, but for those with a record of another number of cells.
     """
-    contract_path = f"{work}/contract.json"
-    if table_exists(spark, contract_path):
-        return read_contract(spark, contract_path).select("ordinal", "name", "type")
-    landed = landed_files(files)
-    parsed = parsed_files(landed, keep=("ingest_date",))
-    chosen_header = most_common_header(parsed.select("header")).first()
-    if chosen_header is None:
+    if table_exists(spark, path):
+        return contract_pairs(read_contract(spark, path))
+    parsed = parsed_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = most_common_header(parsed.select("header")).first()
+    if chosen is None:
         raise ValueError("no landed file has a well-formed header")
-    names = chosen_header["header"].split(",")
-    chosen = parsed.where(F.col("header") == chosen_header["header"])
-    whole = chosen.where(F.forall("rows", lambda r: F.size(r) == len(names)))
-    records = record_rows(whole.withColumn(SOURCE_FILE, F.col("path")), keep=("ingest_date", SOURCE_FILE))
-    types = fg.votes_to_types(fg.column_type_votes(records, len(names)), names).orderBy("ordinal").collect()
-    pairs = [(r["name"], r["type"]) for r in types]
-    write_event_rows(fg.typed_records(records, pairs, keep=("ingest_date", SOURCE_FILE)),
-                     f"{work}/tables/web_events", mode="replace_file")
-    save_contract(pairs, contract_path)
+    names = chosen["header"].split(",")
+    whole = parsed.where((F.col("header") == chosen["header"])
+                         & F.forall("recs", lambda r: F.size(csvtext.cells(r)) == len(names)))
+    types = fg.votes_to_types(fg.column_type_votes(record_rows(whole), len(names)), names)
+    pairs = contract_pairs(types)
+    parsed.unpersist()
+    return pairs
+
+
+def first_load(spark: SparkSession, files: DataFrame, work: str) -> DataFrame:
+    """Infer types, create the table, load the files and save the contract; later runs load with the saved one."""
+    contract_path = f"{work}/contract.json"
+    landed = landed_files(files).where(F.col("ingest_date").isNotNull())
+    pairs = saved_or_inferred_contract(spark, landed, contract_path)
+    gate_and_load(spark, landed, pairs, f"{work}/tables/web_events", gates=Gates(size=False),
+                  log_path=f"{work}/run_log", component="first_load")
+    if not table_exists(spark, contract_path):
+        save_contract(pairs, contract_path)
     return read_contract(spark, contract_path).select("ordinal", "name", "type")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventflow.functions import csvtext
 from eventflow.functions.grades import grade_ratio, status_to_severity, worst_status
 from eventflow.operators import filegates as fg
-from eventflow.sources.csvfiles import LARGE_FILE_BYTES, exploded_records, parsed_files, record_rows, with_text
+from eventflow.sources.csvfiles import parsed_files, record_rows
 from eventflow.sources.csvsplit import landed_headers, landed_records
 from eventflow.sources.eventtable import (SOURCE_FILE, append_log, clear_files, log_entries, read_event_table,
                                           write_event_rows)
@@ -75,11 +75,6 @@ def grade_files(checked: DataFrame, contract: Contract, sizes: DataFrame | None,
         .withColumn("n_rows", F.when(passed, F.col("n_records")).otherwise(F.lit(0)).cast("long"))
 
 
-def file_verdicts(parsed: DataFrame, contract: Contract, sizes: DataFrame | None, gates: Gates) -> DataFrame:
-    """Verdicts of in-row parsed files (records counted inside each file's row)."""
-    return grade_files(fg.file_fits(parsed, contract).drop("rows", "recs"), contract, sizes, gates)
-
-
 def verdict_log_rows(verdicts: DataFrame) -> DataFrame:
     """(day, step, severity, message) entries: one per file and non-null verdict, plus the load."""
     steps = [("header", "header_format", "header format"), ("header", "header_contract", "header names"),
@@ -107,10 +102,10 @@ def _write_and_log(spark: SparkSession, verdicts: DataFrame, records: DataFrame,
     passing = records.join(ok_paths, "path").withColumn(SOURCE_FILE, F.col("path"))
     write_event_rows(fg.typed_records(passing, contract, keep=("ingest_date", SOURCE_FILE)), table_path, mode=mode)
     if mode == "replace_file":
-        clear_files(spark, table_path, verdicts.where("status = 'OK' AND n_rows = 0").select("path"))
+        clear_files(spark, table_path, verdicts.where("status = 'OK' AND n_rows = 0").select("path"), contract)
     if log_path:
         append_log(log_entries(verdict_log_rows(verdicts), run_id, component), log_path)
-    written = read_event_table(spark, table_path, with_source=True).join(
+    written = read_event_table(spark, table_path, with_source=True, contract=contract).join(
         ok_paths.select(F.col("path").alias(SOURCE_FILE)), SOURCE_FILE, "left_semi")
     return LoadOutcome(verdicts=verdicts, loaded=written.drop(SOURCE_FILE))
 
@@ -120,36 +115,24 @@ CHECK_COLUMNS = ["path", "stream_id", "ingest_date", "size_bytes", "header", "n_
 
 def gate_and_load(spark: SparkSession, files: DataFrame, contract: Contract, table_path: str,
                   sizes: DataFrame | None = None, gates: Gates = Gates(), log_path: str | None = None,
-                  component: str = "ingest", run_id: str | None = None, mode: str = "replace_file",
-                  large_bytes: int = LARGE_FILE_BYTES) -> LoadOutcome:
+                  component: str = "ingest", run_id: str | None = None, mode: str = "replace_file") -> LoadOutcome:
     """Check each landed file given as bytes, and load the records of those that pass.
 
     ``files`` is ``(path, content, stream_id, ingest_date)``: one row per
-    landed file, ``path`` being its landed path. Files up to ``large_bytes``
-    are parsed inside their row; larger ones are cut into lines and their
-    records assembled over blocks of lines by many tasks. Parsed data is kept
-    (memory, then disk) between the verdicts and the write, so each file is
-    decompressed and cut once; a lost executor recomputes its share.
+    landed file, ``path`` being its landed path. Record texts are kept (memory,
+    then disk) between the verdicts and the write, so each file is read and
+    unpacked once; a lost executor recomputes its share.
     """
     run_id = run_id or uuid.uuid4().hex
     staged = files.select("path", "content", "stream_id", "ingest_date",
                           F.length("content").cast("long").alias("size_bytes"))
-    small = staged.where(F.col("size_bytes") <= large_bytes)
-    large = with_text(staged.where(F.col("size_bytes") > large_bytes))
-    parsed = parsed_files(small, keep=("stream_id", "ingest_date", "size_bytes")) \
+    parsed = parsed_files(staged, keep=("stream_id", "ingest_date", "size_bytes")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    large_records = exploded_records(large).persist(StorageLevel.MEMORY_AND_DISK)
-    large_heads = large.select("path", "stream_id", "ingest_date", "size_bytes",
-                               csvtext.first_line(F.col("text")).alias("header"))
-    checked = fg.file_fits(parsed, contract).select(*CHECK_COLUMNS).unionByName(
-        large_heads.join(fg.record_counts(large_records, contract), "path", "left")
-        .fillna(0, subset=["n_records", "n_misfits"]).select(*CHECK_COLUMNS))
+    checked = fg.file_fits(parsed, contract).select(*CHECK_COLUMNS)
     verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
-    records = record_rows(parsed).unionByName(large_records)
-    outcome = _write_and_log(spark, verdicts, records, contract, table_path, log_path,
+    outcome = _write_and_log(spark, verdicts, record_rows(parsed), contract, table_path, log_path,
                              component, run_id, mode)
     parsed.unpersist()
-    large_records.unpersist()
     return outcome
 
 

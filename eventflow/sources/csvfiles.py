@@ -10,29 +10,45 @@ parallelism, as with Spark's own multi-line CSV reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventflow.functions import csvtext
 
 
-def _gunzip_udf():
-    """Arrow-batched gunzip; built here so it pickles without this package."""
+def _unpack_udf(header_only: bool):
+    """Arrow-batched gunzip; built here so it pickles without this package.
+
+    A damaged file gives null. With ``header_only`` it is still unpacked to its
+    end, piece by piece, but only its first line is kept.
+    """
 
     @F.pandas_udf("binary")
-    def gunzip(content):
+    def unpack(content):
         import gzip
-
-        def one(b):
-            if b is None:
+        import io
+        import re
+        import zlib
+
+        def first_line(packed):
+            line, ended = b"", False
+            with gzip.open(io.BytesIO(packed)) as stream:
+                while piece := stream.read(1 << 20):
+                    if not ended:
+                        part = re.match(rb"[^\r\n]*", piece)[0]
+                        line, ended = line + part, len(part) < len(piece)
+            return line
+
+        def one(packed):
+            if packed is None:
                 return None
             try:
-                return gzip.decompress(bytes(b))
-            except (OSError, EOFError):
+                return first_line(packed) if header_only else gzip.decompress(packed)
+            except (OSError, EOFError, zlib.error):
                 return None
 
         return content.map(one)
 
-    return gunzip
+    return unpack
 
 
 def read_binary_files(spark: SparkSession, root: str) -> DataFrame:
@@ -44,96 +60,59 @@ def read_binary_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select(rel.alias("path"), "content", F.col("modificationTime").alias("modified"))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Hash files by path over the cluster when they arrive in fewer partitions than cores.
+def unpacked(files: DataFrame, plain: Column, header_only: bool = False) -> Column:
+    """``plain``, or for paths ending in ``.gz`` what their content unpacks to.
 
-    A table of file bytes is often a handful of large rows in one Parquet
-    split; parsing is per file, so files must be spread before parsing. An
-    input that is already split at least that finely is left as it is.
+    One expression for both kinds, so files are read once; the bytes of plain
+    ones are not sent to Python.
     """
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= parallelism:
-        return files
-    return files.repartition(parallelism, "path")
+    is_gz = files["path"].endswith(".gz")
+    return F.when(is_gz, _unpack_udf(header_only)(F.when(is_gz, files["content"]))).otherwise(plain)
 
 
-def decompressed(files: DataFrame) -> DataFrame:
-    """Add ``data``: the content, gunzipped when the path ends in ``.gz``.
+def with_text(files: DataFrame) -> DataFrame:
+    """Add ``data`` (the content, unpacked if gzipped) and ``text`` (UTF-8; invalid bytes become U+FFFD).
 
-    Only the ``.gz`` rows pass through Python; the rest stay in the JVM.
+    A table of file bytes is often a handful of large rows in one Parquet
+    split, so files are dealt out by path before they are parsed.
     """
-    files = spread_files(files)
-    is_gz = F.col("path").endswith(".gz")
-    plain = files.where(~is_gz).withColumn("data", F.col("content"))
-    packed = files.where(is_gz).withColumn("data", _gunzip_udf()(F.col("content")))
-    return plain.unionByName(packed)
-
-
-def with_text(files: DataFrame) -> DataFrame:
-    """Add ``data`` and ``text`` (UTF-8; invalid bytes become U+FFFD)."""
-    return decompressed(files).withColumn("text", F.make_valid_utf8(F.col("data").cast("string")))
+    files = files.repartition("path")
+    return (files.withColumn("data", unpacked(files, files["content"]))
+            .withColumn("text", F.make_valid_utf8(F.col("data").cast("string"))))
 
 
 def parsed_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per file: ``header`` (first line), ``recs`` (record texts after the
-    header) and ``rows`` (the cells of each of those records).
+    """Per file: ``header`` (first line) and ``recs`` (record texts after the header).
 
     The text is cut into records once, behind a Generate node, so the regex
     work is not repeated by later projections.
     """
-    return parse_text(with_text(files), keep)
-
+    staged = with_text(files).select("path", *keep, csvtext.first_line(F.col("text")).alias("header"),
+                                     F.inline(F.array(F.struct(csvtext.records(F.col("text")).alias("_all")))))
+    return staged.select("path", *keep, "header",
+                         F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0))).alias("recs"))
 
-def parse_text(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``parsed_files`` for a frame that already has ``text``."""
-    staged = text.select("path", *keep, csvtext.first_line(F.col("text")).alias("header"),
-                         F.inline(F.array(F.struct(csvtext.records(F.col("text")).alias("_all")))))
-    recs = F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0)))
-    return staged.select("path", *keep, "header", recs.alias("recs"),
-                         F.transform(recs, csvtext.cells).alias("rows"))
 
+def record_rows(parsed: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
+    """One row per data record: ``record_no`` (1-based after the header) and ``fields``, its cells.
 
-def record_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per data record: ``record_no`` (1-based after the header) and ``fields``."""
-    return parsed.select("path", *keep, F.posexplode("rows").alias("_i", "fields")) \
-        .select("path", *keep, (F.col("_i") + 1).cast("long").alias("record_no"), "fields")
-
-
-def headers(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per file: only its first line as ``header`` (no record parsing)."""
-    return with_text(files).select("path", *keep, csvtext.first_line(F.col("text")).alias("header"))
-
-
-# Files above this stored size are cut into lines first and their records
-# assembled over blocks of lines by many tasks (see ``exploded_records``).
-LARGE_FILE_BYTES = 64 << 20
-LINES_PER_BLOCK = 50_000
-
-
-def exploded_records(text: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """``(path, record_no, fields)`` of files with ``text``, assembled from blocks of lines.
-
-    Only the split into lines happens in the task holding the file; finding
-    record ends, grouping lines into records, cutting cells and everything
-    after runs per block of lines, spread over the cluster.
+    Cells are cut after records have become rows of their own, so no row holds
+    a file's cells. With ``outer`` a file without records gives one row with nulls.
     """
-    from eventflow.sources.csvsplit import quote_count, records_from_lines
+    explode = F.posexplode_outer if outer else F.posexplode
+    return (parsed.select("path", *keep, explode("recs").alias("_i", "_rec"))
+            .select("path", *keep, (F.col("_i") + 1).cast("long").alias("record_no"),
+                    F.explode(F.array(csvtext.cells(F.col("_rec")))).alias("fields")))
 
-    pieces = F.split(F.col("text"), "\n", -1)
-    # The piece after a final LF is not a line.
-    n_lines = F.size(pieces) - F.when(F.col("text").endswith("\n"), F.lit(1)).otherwise(F.lit(0))
-    lines = text.select("path", F.posexplode(F.slice(pieces, 1, n_lines)).alias("seq", "line"))
-    lines = lines.select("path", (F.col("seq") / lines_per_block).cast("long").alias("block"), "seq", "line",
-                         quote_count(F.col("line")).alias("q"))
-    return records_from_lines(lines)
 
+def headers(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per file: only its first line as ``header``, cut while files are read."""
+    text = files["content"].cast("string")
+    line = F.substring_index(F.substring_index(text, "\n", 1), "\r", 1).cast("binary")
+    return files.select("path", *keep, F.make_valid_utf8(
+        unpacked(files, line, header_only=True).cast("string")).alias("header"))
 
-def file_records(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """``(path, record_no, fields)`` of raw files given as rows of bytes.
 
-    Files up to ``large_bytes`` (stored size) are parsed inside their row;
-    larger ones go through ``exploded_records``.
-    """
-    small = files.where(F.length("content") <= large_bytes)
-    large = files.where(F.length("content") > large_bytes)
-    return record_rows(parsed_files(small)).unionByName(exploded_records(with_text(large)))
+def file_records(files: DataFrame) -> DataFrame:
+    """``(path, record_no, fields)`` of raw files given as rows of bytes."""
+    return record_rows(parsed_files(files))

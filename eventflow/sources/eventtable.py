@@ -17,14 +17,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from eventflow.contract import TABLE_COLUMNS, table_schema
+from eventflow.contract import EVENT_CONTRACT, table_schema
 from eventflow.operators.runlog import LOG_COLUMNS, LOG_SCHEMA
 
 SOURCE_FILE = "source_file"
 
 
-def stored_schema() -> T.StructType:
-    return T.StructType(table_schema().fields + [T.StructField(SOURCE_FILE, T.StringType(), True)])
+def stored_schema(contract: list[tuple[str, str]] = EVENT_CONTRACT) -> T.StructType:
+    return T.StructType(table_schema(contract).fields + [T.StructField(SOURCE_FILE, T.StringType(), True)])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,22 +38,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def read_event_table(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
+def read_event_table(spark: SparkSession, path: str, with_source: bool = False,
+                     contract: list[tuple[str, str]] = EVENT_CONTRACT) -> DataFrame:
     """The table's rows (empty with the right schema when the table does not exist)."""
-    cols = TABLE_COLUMNS + ([SOURCE_FILE] if with_source else [])
+    schema = stored_schema(contract)
+    cols = schema.names if with_source else schema.names[:-1]
     if not _exists(spark, path):
-        return spark.createDataFrame([], stored_schema()).select(*cols)
-    return spark.read.schema(stored_schema()).parquet(path).select(*cols)
+        return spark.createDataFrame([], schema).select(*cols)
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 def write_event_rows(rows: DataFrame, path: str, mode: str = "replace_file") -> None:
     """Write rows (table columns plus ``source_file``) into the table.
 
     ``replace_file`` replaces each (ingest_date, source_file) partition present
-    in ``rows``; ``append`` adds the rows.
+    in ``rows``; ``append`` adds the rows. Rows of one partition are brought
+    together first, so that it gets few files; adaptive execution splits large ones.
     """
     data_cols = [c for c in rows.columns if c not in ("ingest_date", SOURCE_FILE)]
-    out = rows.select(*data_cols, "ingest_date", SOURCE_FILE)
+    out = rows.select(*data_cols, "ingest_date", SOURCE_FILE).hint("rebalance", F.col("ingest_date"), F.col(SOURCE_FILE))
     writer = out.write.partitionBy("ingest_date", SOURCE_FILE)
     if mode == "append":
         writer.mode("append").parquet(path)
@@ -63,7 +66,8 @@ def write_event_rows(rows: DataFrame, path: str, mode: str = "replace_file") ->
         raise ValueError(f"mode must be 'replace_file' or 'append', not {mode!r}")
 
 
-def clear_files(spark: SparkSession, path: str, files: DataFrame) -> None:
+def clear_files(spark: SparkSession, path: str, files: DataFrame,
+                contract: list[tuple[str, str]] = EVENT_CONTRACT) -> None:
     """Replace the rows of ``files (path)`` with none: files that passed, but hold no records any more.
 
     A dynamic overwrite leaves partitions without new rows as they are, so each
@@ -71,11 +75,11 @@ def clear_files(spark: SparkSession, path: str, files: DataFrame) -> None:
     """
     if not _exists(spark, path) or files.isEmpty():
         return
-    stored = spark.read.schema(stored_schema()).parquet(path)
+    stored = spark.read.schema(stored_schema(contract)).parquet(path)
     old = stored.select(SOURCE_FILE, F.col("_metadata.file_path").alias("file")).join(
         files.withColumnRenamed("path", SOURCE_FILE), SOURCE_FILE, "left_semi")
     folders = old.select(F.regexp_replace("file", "/[^/]*$", "").alias("folder")).distinct().collect()
-    nothing = spark.createDataFrame([], stored_schema()).drop("ingest_date", SOURCE_FILE)
+    nothing = spark.createDataFrame([], stored_schema(contract)).drop("ingest_date", SOURCE_FILE)
     for (folder,) in folders:
         nothing.write.mode("overwrite").parquet(unquote(folder))
 

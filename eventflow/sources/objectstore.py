@@ -108,8 +108,9 @@ def write_once(files: DataFrame, root: str) -> DataFrame:
             for target, content in zip(batch["target_path"], batch["content"]):
                 dest = f"{local_base}/{target}"
                 data = bytes(content) if content is not None else b""
-                if local_fs.get_file_info(dest).type != pafs.FileType.NotFound:
-                    out.append((target, False, len(data)))
+                there = local_fs.get_file_info(dest)
+                if there.type != pafs.FileType.NotFound:
+                    out.append((target, False, there.size))
                     continue
                 local_fs.create_dir(dest.rsplit("/", 1)[0], recursive=True)
                 tmp = f"{dest}.{uuid.uuid4().hex}.partial"
@@ -120,3 +121,21 @@ def write_once(files: DataFrame, root: str) -> DataFrame:
             yield pd.DataFrame(out, columns=["target_path", "written", "size_bytes"])
 
     return files.select("target_path", "content").mapInPandas(copy, WRITE_SCHEMA)
+
+
+def read_back(targets: DataFrame, root: str) -> DataFrame:
+    """``(target_path, content)`` of files under ``root``, given as ``(target_path)``, one at a time."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        if "://" in root:
+            local_fs, local_base = pafs.FileSystem.from_uri(root)
+        else:
+            local_fs, local_base = pafs.LocalFileSystem(), root
+        for batch in batches:
+            for target in batch["target_path"]:
+                with local_fs.open_input_stream(f"{local_base.rstrip('/')}/{target}") as stream:
+                    yield pd.DataFrame({"target_path": [target], "content": [stream.read()]})
+
+    return targets.select("target_path").mapInPandas(read, "target_path string, content binary")

@@ -25,12 +25,22 @@ def _trigger(writer, available_now: bool):
 # ---- page views per title: a plain streaming aggregation ------------------
 
 def start_page_title_totals(events: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
-    """Running page views per title; each trigger rewrites the (small) totals table."""
+    """Running page views per title; each trigger writes the (small) totals table anew.
+
+    Every version has its own folder, so readers always find a whole one. This
+    run's versions before the last two are removed.
+    """
     totals = titled_page_views(events).groupBy("page_title").agg(
         F.count(F.lit(1)).cast("long").alias("total_page_views"))
+    spark, made = events.sparkSession, []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/totals")
+        folder = f"{work}/totals/upto={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        made.append(folder)
+        if len(made) > 2:
+            fs, old = _hadoop_fs(spark, made.pop(0))
+            fs.delete(old, True)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{work}/checkpoint"))
@@ -38,7 +48,25 @@ def start_page_title_totals(events: DataFrame, work: str, available_now: bool =
 
 
 def page_title_totals(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/totals")
+    """The totals as of the latest finished trigger."""
+    return spark.read.parquet(f"{work}/totals/upto={latest_version(spark, f'{work}/totals')}")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_version(spark: SparkSession, root: str, parts: tuple[str, ...] = ("",)) -> int | None:
+    """The highest ``upto=<batch id>`` under ``root`` of which all parts are complete, or None."""
+    fs, folder = _hadoop_fs(spark, root)
+    if not fs.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    done = [int(name[len("upto="):]) for name in names if name.startswith("upto=") and all(
+        fs.exists(_hadoop_fs(spark, "/".join(filter(None, (root, name, part, "_SUCCESS"))))[1]) for part in parts)]
+    return max(done, default=None)
 
 
 # ---- daily KPIs: per-batch partial aggregates, folded on read -------------
@@ -52,25 +80,9 @@ def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def latest_snapshot(spark: SparkSession, work: str) -> int | None:
     """The highest batch id folded into a complete snapshot, or None."""
-    fs, root = _hadoop_fs(spark, f"{work}/snapshot")
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto="):
-            base = status.getPath().toString()
-            if all(fs.exists(_hadoop_fs(spark, f"{base}/{part}/_SUCCESS")[1]) for part in _PARTS):
-                done.append(int(name[len("upto="):]))
-    return max(done) if done else None
+    return latest_version(spark, f"{work}/snapshot", _PARTS)
 
 
 def _folded(spark: SparkSession, work: str, part: str, upto: int | None = None) -> DataFrame:

@@ -120,6 +120,10 @@ def test_first_load_infers_then_reuses(spark, scratch):
     assert spark.read.parquet(f"{scratch}/tables/web_events").count() == 1
     again = first_load(spark, files.limit(0), scratch)
     assert [tuple(r) for r in again.collect()] == got
+    p3 = "raw/stream-7/2024/01/04/events_export.csv"
+    later = spark.createDataFrame([(p3, csv_file(record(), record(title="Cart")))], "path string, content binary")
+    assert [tuple(r) for r in first_load(spark, later, scratch).collect()] == got
+    assert spark.read.parquet(f"{scratch}/tables/web_events").count() == 3
 
 
 def test_contract_file_round_trip(spark, scratch, sf001):
@@ -211,20 +215,39 @@ def test_run_log_entries_follow_gate_report(spark, sf001):
         assert e.day == by_path[path].ingest_date
 
 
-def test_large_files_load_like_small_ones(spark, scratch):
-    """Files above the size threshold go through the block-of-lines path with the same outcome."""
-    a = "raw/stream-7/2024/01/02/events_export.csv"
-    b = "raw/stream-7/2024/01/03/events_export.csv"
-    c = "raw/stream-7/2024/01/04/events_export.csv"
-    files = files_df(spark, [(a, csv_file(record(), record(title="Cart"), record(title="a\nb")), 7, date(2024, 1, 2)),
-                             (b, csv_file(record(event_date="x")), 7, date(2024, 1, 3)),
-                             (c, csv_file(header=HEADER), 7, date(2024, 1, 4))])
-    gates = Gates(size=False)
-    outs = {}
-    for name, large in (("small", 1 << 30), ("large", 0)):
-        out = gate_and_load(spark, files, EVENT_CONTRACT, f"{scratch}/{name}", gates=gates, large_bytes=large)
-        verdicts = {r.path: (r.status, r.n_rows, r.header_contract) for r in out.verdicts.collect()}
-        rows = sorted(tuple(r) for r in read_event_table(spark, f"{scratch}/{name}").collect())
-        outs[name] = (verdicts, rows)
-    assert outs["small"] == outs["large"]
-    assert outs["large"][0][a][:2] == ("OK", 3) and outs["large"][0][b][0] == "ERROR"
+def backups(*contents):
+    """Invented archives of one stream, one a day from 2 January, as requests, listing and files."""
+    paths = [f"backups/stream-7/2024-01-{k:02}_events_export.csv" for k in range(2, 2 + len(contents))]
+    days = [date(2024, 1, k) for k in range(2, 2 + len(contents))]
+    return paths, days, list(contents)
+
+
+def load_backups(spark, scratch, paths, days, contents, contract=EVENT_CONTRACT):
+    return land_and_load(
+        spark, spark.createDataFrame(list(zip(paths, days)), "source_path string, ingest_date date"),
+        spark.createDataFrame([(p, len(c), datetime(2024, 1, 9)) for p, c in zip(paths, contents)],
+                              "object_path string, size_bytes bigint, updated_at timestamp"),
+        spark.createDataFrame(list(zip(paths, contents)), "path string, content binary"), contract, scratch, load_listed=False)
+
+
+def test_archives_load_and_a_changed_source_does_not_replace_the_landed_copy(spark, scratch):
+    paths, days, contents = backups(csv_file(record(), record(title="Cart")), csv_file(record(), record(title="Blog")))
+    result, loaded = load_backups(spark, scratch, paths, days, contents)
+    assert sorted((r.ingest_date, r.status, r.n_rows) for r in result.collect()) == [(d, "OK", 2) for d in days]
+    before = sorted(map(str, loaded.collect()))
+    assert len(before) == 4
+    changed = [csv_file(record(title="Late"), record(title="Last")) for _ in contents]
+    _, loaded = load_backups(spark, scratch, paths, days, changed)
+    assert sorted(map(str, loaded.collect())) == before
+
+
+def test_first_run_infers_the_contract_and_later_runs_keep_it(spark, scratch):
+    first = record().replace('"42",,', '"42",5,').replace(",42,,", ",42,5,")
+    paths, days, contents = backups(csv_file(first), csv_file(first))
+    result, loaded = load_backups(spark, scratch, paths[:1], days[:1], contents[:1], contract=None)
+    assert [(r.status, r.n_rows) for r in result.collect()] == [("OK", 1)]
+    # The invented record has a number where the usual contract has text.
+    assert [(r.event_date, r.event_server_timestamp_offset, r.ingest_date) for r in loaded.collect()] == [(20240101, 5, days[0])]
+    bad = csv_file(record(event_date="soon"))
+    result, _ = load_backups(spark, scratch, paths[1:], days[1:], [bad], contract=None)
+    assert [(r.status, r.n_rows) for r in result.collect()] == [("ERROR", 0)]

@@ -138,13 +138,19 @@ def test_contract_scan_on_export_files(spark):
     assert not ({r.path for r in loaded.select("path").distinct().collect()} & bad)
 
 
-def test_contract_scan_same_for_large_file_route(spark):
-    from eventflow.plans.file_jobs import contract_scan
-
-    files = spark.read.parquet(f"{data_dir('odd')}/export_files.parquet").select("path", "content")
-    results = []
-    for large in (1 << 30, 0):
-        good, report = contract_scan(files, EVENT_CONTRACT, large_bytes=large)
-        results.append((sorted(tuple(r) for r in report.collect()),
-                        sorted(tuple(str(v) for v in r) for r in good.collect())))
-    assert results[0] == results[1]
+def test_raw_files_are_read_once(spark, sf001):
+    """One file scan per query, whatever kinds of files there are."""
+    from eventflow.plans import file_jobs
+
+    for job in (file_jobs.header_format_check, file_jobs.csv_scan_multiline, file_jobs.csv_scan_contract,
+                file_jobs.csv_infer_schema, file_jobs.schema_drift_check):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1, job.__name__
+
+
+def test_header_of_damaged_and_split_files(spark):
+    """Invented files: a cut-off archive has no header; line breaks of any kind end one."""
+    packed = gzip.compress(b"a,b\r1,2\n" * 1000)
+    rows = [("cut.gz", packed[:-20]), ("whole.gz", packed), ("cr.csv", b"a,b\rc"), ("bad.csv", b"a\xff,b\r\n"), ("no.csv", b"")]
+    got = dict(headers(spark.createDataFrame(rows, "path string, content binary")).select("path", "header").collect())
+    assert got == {"cut.gz": None, "whole.gz": "a,b", "cr.csv": "a,b", "bad.csv": "a\ufffd,b", "no.csv": ""}
