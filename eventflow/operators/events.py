@@ -73,14 +73,14 @@ def param_key_profile(events: DataFrame) -> DataFrame:
     """
     text_slots = {s: "string" for s in SLOTS}
     arr = param_array("event_params", slots=SLOTS, slot_types=text_slots)
-    # Parse once (behind a Generate), then expand the parsed array.
-    entries = (events.select(F.inline(F.array(F.struct(arr.alias("_a")))))
-               .select("_a", F.posexplode("_a").alias("pos", "p")))
     # An event counts once per key: only the key's first entry in its array adds to n_events.
-    earlier_same_key = F.filter(F.slice("_a", 1, F.col("pos")),
-                                lambda e: e.getField("key").eqNullSafe(F.col("p.key")))
-    flagged = entries.select(F.col("p.key").alias("key"), F.col("p.value").alias("v"),
-                             (F.size(earlier_same_key) == 0).alias("_first"))
+    # That is marked before the array is expanded, so entries don't carry the whole array along.
+    def marked(entry: F.Column, at: F.Column) -> F.Column:
+        earlier = F.exists(F.slice("_a", 1, at), lambda e: e.getField("key").eqNullSafe(entry.getField("key")))
+        return F.struct(entry.getField("key").alias("key"), entry.getField("value").alias("v"), (~earlier).alias("_first"))
+
+    parsed = events.select(F.inline(F.array(F.struct(arr.alias("_a")))))  # parses once, behind a Generate
+    flagged = parsed.select(F.inline(F.transform("_a", marked)))
     return flagged.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_entries"),
         F.count_if("_first").alias("n_events"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -237,5 +238,6 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the three views over the event table and report their sizes."""
     from eventflow.plans.reports import publish_event_views
 
-    counts = [(n, spark.table(n).count()) for n in publish_event_views(spark, tables_dir)]
-    return spark.createDataFrame(counts, "view_name string, n_rows bigint")
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("view_name"), "n_rows")
+              for n in publish_event_views(spark, tables_dir)]
+    return reduce(DataFrame.unionByName, counts)

@@ -66,9 +66,11 @@ def grade_files(checked: DataFrame, contract: Contract, sizes: DataFrame | None,
                 .groupBy("stream_id", "ingest_date").agg(F.max("prev_bytes").alias("prev_bytes")))
         out = out.join(prev, ["stream_id", "ingest_date"], "left").withColumn(
             "size_delta", grade_ratio(F.col("size_bytes"), F.coalesce("prev_bytes", "size_bytes"),
-                                      gates.warn_pct, gates.fail_pct)).drop("prev_bytes")
+                                      gates.warn_pct, gates.fail_pct)).withColumn(
+            "size_change_pct", F.round(F.try_divide((F.col("size_bytes") - F.col("prev_bytes")) * 100.0, "prev_bytes"), 1)
+        ).drop("prev_bytes")
     else:
-        out = out.withColumn("size_delta", F.lit(None).cast("string"))
+        out = out.withColumn("size_delta", F.lit(None).cast("string")).withColumn("size_change_pct", F.lit(None).cast("double"))
     worst = worst_status(F.col("header_format"), F.col("header_contract"), F.col("size_delta"), F.col("records"))
     passed = F.coalesce(worst, F.lit("OK")) != "ERROR"
     return out.withColumn("status", F.when(passed, F.lit("OK")).otherwise(F.lit("ERROR"))) \
@@ -79,9 +81,12 @@ def verdict_log_rows(verdicts: DataFrame) -> DataFrame:
     """(day, step, severity, message) entries: one per file and non-null verdict, plus the load."""
     steps = [("header", "header_format", "header format"), ("header", "header_contract", "header names"),
              ("size", "size_delta", "size change"), ("records", "records", "records against contract")]
+    bytes_now = F.concat(F.lit(" ("), F.col("size_bytes").cast("string"), F.lit(" bytes, "), F.coalesce(
+        F.concat(F.format_number("size_change_pct", 1), F.lit(" % against the day before)")), F.lit("no file the day before)")))
+    detail = {"size": bytes_now}
     entries = [F.when(F.col(col).isNotNull(), F.struct(
         F.lit(step).alias("step"), status_to_severity(F.col(col)).alias("severity"),
-        F.concat(F.lit(f"{label}: "), F.col(col), F.lit(" for "), F.col("path")).alias("message")))
+        F.concat(F.lit(f"{label}: "), F.col(col), F.lit(" for "), F.col("path"), detail.get(step, F.lit(""))).alias("message")))
         for step, col, label in steps]
     load = F.struct(
         F.lit("load").alias("step"),

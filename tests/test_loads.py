@@ -236,6 +236,8 @@ def test_archives_load_and_a_changed_source_does_not_replace_the_landed_copy(spa
     assert sorted((r.ingest_date, r.status, r.n_rows) for r in result.collect()) == [(d, "OK", 2) for d in days]
     before = sorted(map(str, loaded.collect()))
     assert len(before) == 4
+    sizes = [r.message for r in read_log(spark, f"{scratch}/run_log").where("step = 'size'").orderBy("day").collect()]
+    assert len(sizes) == 2 and "no file the day before" in sizes[0] and "0.0 % against the day before" in sizes[1]
     changed = [csv_file(record(title="Late"), record(title="Last")) for _ in contents]
     _, loaded = load_backups(spark, scratch, paths, days, changed)
     assert sorted(map(str, loaded.collect())) == before
