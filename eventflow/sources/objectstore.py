@@ -124,7 +124,7 @@ def write_once(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_back(targets: DataFrame, root: str) -> DataFrame:
-    """``(target_path, content)`` of files under ``root``, given as ``(target_path)``, one at a time."""
+    """``(target_path, content)`` of files under ``root``, given as ``(target_path)``, one at a time and as stored."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -135,7 +135,7 @@ def read_back(targets: DataFrame, root: str) -> DataFrame:
             local_fs, local_base = pafs.LocalFileSystem(), root
         for batch in batches:
             for target in batch["target_path"]:
-                with local_fs.open_input_stream(f"{local_base.rstrip('/')}/{target}") as stream:
+                with local_fs.open_input_stream(f"{local_base.rstrip('/')}/{target}", compression=None) as stream:
                     yield pd.DataFrame({"target_path": [target], "content": [stream.read()]})
 
     return targets.select("target_path").mapInPandas(read, "target_path string, content binary")

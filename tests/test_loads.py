@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import date, datetime
 
@@ -243,6 +244,12 @@ def test_archives_load_and_a_changed_source_does_not_replace_the_landed_copy(spa
     assert sorted(map(str, loaded.collect())) == before
 
 
+def test_gzipped_archives_load(spark, scratch):
+    paths, days, contents = backups(gzip.compress(csv_file(record(), record(title="Cart"))))
+    result, _ = load_backups(spark, scratch, [f"{paths[0]}.gz"], days, contents)
+    assert [(r.status, r.n_rows) for r in result.collect()] == [("OK", 2)]
+
+
 def test_first_run_infers_the_contract_and_later_runs_keep_it(spark, scratch):
     first = record().replace('"42",,', '"42",5,').replace(",42,,", ",42,5,")
     paths, days, contents = backups(csv_file(first), csv_file(first))
