@@ -34,8 +34,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The production mix of domains, languages and sources; a document can occur once per epoch."""
-    return mixing.production_mix(docs).select(*docs.columns)
+    """The production mix of domains, languages and sources; a document can occur once per epoch.
+
+    ``n_chars`` follows the text, of which the mix may take the first words only.
+    """
+    drawn = mixing.production_mix(docs)
+    return drawn.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from eventflow.llm.common import WORD, saved
+from eventflow.llm.common import SPACES, WORD, saved
 from eventflow.sources.tables import read_table
 
 LEVELS = ["domain", "lang", "source"]
@@ -29,6 +29,12 @@ def document_domain() -> Column:
     return F.when(F.length("text") >= LONG_TEXT, "long").otherwise("short")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its ``count``-th word, white space as it is."""
+    words = F.regexp_extract_all(text, F.lit(f"(?:{SPACES})?{WORD}"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
+
+
 def share_out(nodes: DataFrame, parent: list[str], own: list[str]) -> DataFrame:
     """Divide each parent's ``budget`` among its children by ``weight``, none above what is ``available``.
 
@@ -70,9 +76,11 @@ def mix(docs: DataFrame, weights: list[Column], domain: Column, total: float | N
     of the mix in tokens, here words; by default as many as ``docs`` holds.
 
     In each epoch a leaf's documents come in an order drawn by ``seed``. The
-    mix takes them from the first epoch on up to the leaf's budget, so a
-    document occurs at most once per epoch; the one that would go beyond the
-    budget is left out. Texts without words are never taken.
+    mix takes them from the first epoch on until the leaf's budget, rounded up
+    to whole tokens, is reached, so a document occurs at most once per epoch.
+    Of the document that would go beyond the budget the mix takes the first
+    words: ``text`` and ``n_tokens`` are what is taken, other columns stay as
+    they are. Texts without words are never taken.
 
     Sums over slices of each order show where a budget ends, so only the
     documents of that slice are sorted, however large the leaf.
@@ -87,18 +95,21 @@ def mix(docs: DataFrame, weights: list[Column], domain: Column, total: float | N
     leaves = slices.where("epoch = 1").groupBy("leaf").agg(F.sum("tokens").alias("tokens")).select("leaf.*", "tokens")
     if total is None:
         total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    given = budgets(leaves, total, epochs, weights).select(F.struct(*LEVELS).alias("leaf"), "budget")
+    given = budgets(leaves, total, epochs, weights).select(F.struct(*LEVELS).alias("leaf"), F.ceil("budget").alias("budget"))
     so_far = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("epoch", "slice"))
     ends = saved(slices.join(given, "leaf").withColumn("room", F.col("budget") - so_far + F.col("tokens"))
-                 .where("room >= 0").groupBy("leaf")
+                 .where("room > 0").groupBy("leaf")
                  .agg(F.max(F.struct("epoch", "slice", "room")).alias("end")))
     if ends.count() <= BROADCAST_LEAVES:
         ends = F.broadcast(ends)
     rows = rows.join(ends, "leaf").withColumn("at", F.struct("epoch", "slice"))
     end = F.struct("end.epoch", "end.slice")
-    last = rows.where(F.col("at") == end).withColumn(
-        "taken", F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)))
-    drawn = rows.where(F.col("at") < end).unionByName(last.where("taken <= end.room").drop("taken"))
+    before = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    last = (rows.where(F.col("at") == end).withColumn("room", F.col("end.room") - F.coalesce(before, F.lit(0))).where("room > 0")
+            .withColumn("doc", F.when(F.col("room") >= F.col("n_tokens"), F.col("doc")).otherwise(
+                F.col("doc").withField("text", first_words(F.col("doc.text"), F.col("room")))))
+            .withColumn("n_tokens", F.least("n_tokens", "room")).drop("room"))
+    drawn = rows.where(F.col("at") < end).unionByName(last)
     return drawn.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in ("epoch", "n_tokens")], "epoch", "n_tokens")
 
 
@@ -110,6 +121,5 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The production mix of all documents, one row for each time that a document is taken."""
-    docs = read_table(spark, tables_dir, "documents")
-    return production_mix(docs).withColumn("domain", document_domain()).select(
-        "doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+    docs = read_table(spark, tables_dir, "documents").withColumn("domain", document_domain())
+    return production_mix(docs).select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")

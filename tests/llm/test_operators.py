@@ -159,6 +159,17 @@ def test_mix_shares_out_shortages_and_repeats_by_epoch(spark):
     assert mixing.production_mix(docs.limit(0)).collect() == []
 
 
+def test_mix_reaches_budgets_below_one_document(spark):
+    texts = [(1, " " + "long \n " * 1000, "en", "a"), (2, "word " * 500, "en", "b"), (3, "word " * 700, "en", "b")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    one = mixing.F.lit(1.0)
+    drawn = mixing.mix(docs, [one] * 3, mixing.F.lit("all"), total=600).collect()
+    taken = {s: sum(r["n_tokens"] for r in drawn if r["source"] == s) for s in "ab"}
+    assert taken == {"a": 300, "b": 300}
+    whole = {k: t for k, t, *_ in texts}
+    assert all(whole[r["doc_id"]].startswith(r["text"]) and len(r["text"].split()) == r["n_tokens"] for r in drawn)
+
+
 def test_licence_notices(spark):
     texts = ["x\nReleased under the MIT License.\ny", "LICENSED UNDER CC BY-NC 3.0", "The license fee is due.", None, "",
              "Intro\n\nLicensed under the Apache License, Version 2.0 by us", "The general public found a license"]
