@@ -17,6 +17,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "option": ({"option"}, {"select"})}
 VOID = frozenset({"hr"})
+# Elements that a slash at the end of their tag closes; on others it means nothing.
+FOREIGN = frozenset({"svg", "math"})
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>|<[!?/A-Za-z][^>]*+(?:>|\Z)""",
@@ -69,7 +71,8 @@ def read_page(html: str) -> Page:
         tag = (match[2] or match[5] or "").lower()
         ending = bool(match[1] or match[4])
         if tag in UNSEEN:
-            if not ending:
+            closed = tag in FOREIGN and (match[3] or match[6] or "").endswith("/")
+            if not ending and not closed:
                 end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
         elif tag == "a":

@@ -196,6 +196,11 @@ def test_main_text_of_pages():
     assert right / total > 0.97
 
 
+def test_text_after_self_closed_drawings_is_read():
+    html = '<p>One <svg class="a" />two<math/> three</p><svg><text>unseen</text></svg><p>four<script src="x"/>unseen</script></p>'
+    assert [text for _, text, _ in mainhtml.read_page(html).texts] == ["One two three", "four"]
+
+
 def test_marginals_against_all_states():
     draw = np.random.default_rng(6)
     parents, own, edge = np.array([-1, 0, 0, 1, 1]), draw.normal(size=5), draw.normal(size=(2, 2))
