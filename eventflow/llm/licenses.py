@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from eventflow.llm.common import saved
 from eventflow.sources.tables import read_table
 
 # Usual wordings of licence notices, by family.
@@ -142,6 +143,42 @@ def train(copies: int = 40, steps: int = 800, seed: int = 5) -> Classifier:
     return Classifier(families, {p: weights[k].tolist() for p, k in number.items()}, level)
 
 
+def most_lines(template: str) -> int:
+    """Over how many lines a wording may run: those between its first and last hold four words or more on average."""
+    return 2 + len(re.findall(TOKEN, template.lower())) // 4
+
+
+def rate(found: DataFrame, model: Classifier, least_chance: float, least_match: float) -> DataFrame:
+    """The notices among ``found (doc_id, paragraph, n_lines, found)``, with family, chance and closest wording."""
+    templates = [(f, t, sorted(set(pairs(t))), most_lines(t)) for f in model.families for t in TEMPLATES[f]]
+    wordings = F.broadcast(found.sparkSession.createDataFrame(
+        templates, "family string, template string, pairs array<string>, most_lines int"))
+    place = ["doc_id", "paragraph", "n_lines"]
+    score = lambda k: F.aggregate("found", F.lit(0.0), lambda total, p: total + p["weights"][k])
+    scored = found.withColumn("scores", F.array(*[score(k) for k in range(len(model.families))]))
+    best = F.array_max("scores")
+    every = F.aggregate("scores", F.exp(F.lit(model.unknown) - best), lambda total, s: total + F.exp(s - best))
+    named = scored.select(
+        *place, F.transform("found", lambda p: p["pair"]).alias("found"), (1 / every).alias("chance"),
+        F.element_at(F.array(*map(F.lit, model.families)), F.array_position("scores", best).cast("int")).alias("family"))
+    matched = F.size(F.array_intersect("pairs", "found")) / F.size("pairs")
+    closest = Window.partitionBy(*place).orderBy(F.desc("matched"), "template")
+    return (named.where(F.col("chance") >= least_chance).join(wordings, "family").withColumn("matched", matched)
+            .where((F.col("matched") >= least_match) & (F.col("n_lines") <= F.col("most_lines")))
+            .withColumn("place", F.row_number().over(closest)).where("place = 1")
+            .select(*place, "family", "chance", "template", "matched"))
+
+
+def apart(notices: DataFrame) -> DataFrame:
+    """Of notices that share lines, the one that matches best, then the shortest, then the first."""
+    order = F.struct((-F.col("matched")).alias("off"), "n_lines", "paragraph", "family", "chance", "template", "matched")
+    shares = lambda a, b: ((a["paragraph"] < b["paragraph"] + b["n_lines"]) & (b["paragraph"] < a["paragraph"] + a["n_lines"]))
+    kept = F.aggregate("every", F.filter("every", lambda x: F.lit(False)), lambda kept, x: F.when(
+        F.exists(kept, lambda other: shares(other, x)), kept).otherwise(F.concat(kept, F.array(x))))
+    return (notices.groupBy("doc_id").agg(F.array_sort(F.collect_list(order)).alias("every"))
+            .select("doc_id", F.explode(kept).alias("notice")).select("doc_id", "notice.*"))
+
+
 def find_notices(docs: DataFrame, model: Classifier, least_chance: float = 0.5, least_match: float = 0.6) -> DataFrame:
     """``(doc_id, paragraph, family, chance, template, matched)`` of every licence notice in ``docs (doc_id, text)``.
 
@@ -151,34 +188,42 @@ def find_notices(docs: DataFrame, model: Classifier, least_chance: float = 0.5,
     occur in it; ``template`` is that wording, of equal ones the first by
     alphabet. A document may have several; null and empty texts have none.
 
+    Notices are often wrapped. Paragraphs that are none by themselves are
+    therefore also judged in runs of neighbouring ones, line breaks counting as
+    spaces, and ``paragraph`` is then the first of the run.
+
     Word pairs are met with the model's, some hundreds whatever the data, as
     texts are read; only paragraphs with one of them are exchanged.
     """
-    spark = docs.sparkSession
-    known = F.broadcast(spark.createDataFrame(list(model.weights.items()), "pair string, weights array<double>"))
-    templates = [(f, t, sorted(set(pairs(t)))) for f in model.families for t in TEMPLATES[f]]
-    wordings = F.broadcast(spark.createDataFrame(templates, "family string, template string, pairs array<string>"))
-
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), r"[\r\n]+")).alias("paragraph", "line"))
-    words = lines.select("doc_id", "paragraph", F.split("line", "[^a-z]+").alias("w"))
-    words = words.withColumn("w", F.filter("w", lambda x: x != "")).where(F.size("w") > 1)
+    known = F.broadcast(docs.sparkSession.createDataFrame(list(model.weights.items()), "pair string, weights array<double>"))
+    lines = docs.select("doc_id", F.split(F.lower("text"), r"[\r\n]+").alias("lines"))
+    with_next = F.transform("lines", lambda line, k: F.struct(
+        line.alias("line"), F.regexp_extract(F.get("lines", k + 1), TOKEN, 0).alias("next")))
+    words = (lines.select("doc_id", F.posexplode(with_next).alias("paragraph", "l"))
+             .select("doc_id", "paragraph", F.split("l.line", "[^a-z]+").alias("w"), F.coalesce("l.next", F.lit("")).alias("next")))
+    words = words.withColumn("w", F.filter("w", lambda x: x != "")).where(F.size("w") > 0)
+    words = words.select("doc_id", "paragraph", F.size("w").alias("n"), F.concat("w", F.array("next")).alias("w"))
     following = F.arrays_zip(F.col("w").alias("a"), F.slice("w", F.lit(2), F.size("w")).alias("b"))
-    found = (words.select("doc_id", "paragraph", F.explode(following).alias("p"))
-             .select("doc_id", "paragraph", F.concat_ws(" ", "p.a", "p.b").alias("pair"))
-             .join(known, "pair").groupBy("doc_id", "paragraph")
-             .agg(F.collect_set(F.struct("pair", "weights")).alias("found")))
-    score = lambda k: F.aggregate("found", F.lit(0.0), lambda total, p: total + p["weights"][k])
-    scored = found.withColumn("scores", F.array(*[score(k) for k in range(len(model.families))]))
-    best = F.array_max("scores")
-    every = F.aggregate("scores", F.exp(F.lit(model.unknown) - best), lambda total, s: total + F.exp(s - best))
-    named = scored.select(
-        "doc_id", "paragraph", F.transform("found", lambda p: p["pair"]).alias("found"), (1 / every).alias("chance"),
-        F.element_at(F.array(*map(F.lit, model.families)), F.array_position("scores", best).cast("int")).alias("family"))
-    matched = F.size(F.array_intersect("pairs", "found")) / F.size("pairs")
-    closest = Window.partitionBy("doc_id", "paragraph").orderBy(F.desc("matched"), "template")
-    return (named.where(F.col("chance") >= least_chance).join(wordings, "family").withColumn("matched", matched)
-            .where(F.col("matched") >= least_match).withColumn("place", F.row_number().over(closest)).where("place = 1")
-            .select("doc_id", "paragraph", "family", "chance", "template", "matched"))
+    hits = saved(words.select("doc_id", "paragraph", "n", F.posexplode(following).alias("at", "p"))
+                 .select("doc_id", "paragraph", (F.col("at") == F.col("n") - 1).cast("int").alias("wraps"),
+                         F.concat_ws(" ", "p.a", "p.b").alias("pair"))
+                 .join(known, "pair"))
+    together = F.collect_set(F.struct("pair", "weights")).alias("found")
+    single = saved(rate(hits.where("wraps = 0").groupBy("doc_id", "paragraph", F.lit(1).alias("n_lines")).agg(together),
+                        model, least_chance, least_match))
+
+    longest = max(most_lines(t) for ts in TEMPLATES.values() for t in ts)
+    settled = single.select("doc_id", F.col("paragraph").alias("line"))
+    rest = (hits.withColumn("line", F.col("paragraph")).join(settled, ["doc_id", "line"], "left_anti")
+            .withColumn("line", F.col("paragraph") + F.col("wraps")).join(settled, ["doc_id", "line"], "left_anti"))
+    # Every run of 2 to ``longest`` lines that holds both words of the pair.
+    runs = F.flatten(F.transform(F.sequence(F.lit(2), F.lit(longest)), lambda size: F.transform(
+        F.sequence(F.lit(0), size - 1 - F.col("wraps")),
+        lambda before: F.struct((F.col("paragraph") - before).alias("paragraph"), size.alias("n_lines")))))
+    wrapped = (rest.select("doc_id", "pair", "weights", F.explode(runs).alias("run")).where("run.paragraph >= 0")
+               .groupBy("doc_id", "run.paragraph", "run.n_lines").agg(together).where(F.size("found") > 1))
+    columns = ["doc_id", "paragraph", "family", "chance", "template", "matched"]
+    return single.select(*columns).unionByName(apart(rate(wrapped, model, least_chance, least_match)).select(*columns))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,6 +178,23 @@ def test_licence_notices(spark):
     assert found == {(0, 1, "mit"), (1, 0, "cc-by-nc"), (5, 1, "apache")}
 
 
+def test_wrapped_licence_notices(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:"""
+    mit = """Permission is hereby granted, free of charge, to any person
+        obtaining a copy of this software and associated documentation files"""
+    apache = """ * you may not use this file except in compliance with the License.
+        * You may obtain a copy of the License at
+        *
+        *     http://www.apache.org/licenses/LICENSE-2.0"""
+    texts = [bsd, f"Some text\n{mit}\nmore text", apache, f"{bsd}\n{mit}\nReleased under the MIT License\n{bsd}",
+             "Licensed under the GNU\nLesser General\r\nPublic License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licenses.find_notices(docs, licenses.train()).collect())
+    assert found == [(0, 0, "bsd"), (1, 1, "mit"), (2, 0, "apache"), (3, 0, "bsd"), (3, 2, "mit"), (3, 4, "mit"), (3, 5, "bsd"),
+                     (4, 0, "lgpl")]
+
+
 def test_main_text_of_pages():
     model = mainhtml.production_model(200)
     page = """<html><head><title>t</title><script>x="</p>"</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
