@@ -28,7 +28,7 @@ def choose_pivots(vectors: DataFrame, most: int, apart: float = 0.5) -> dict[int
     lie below a cosine of ``apart`` from each other. Otherwise a large group of
     near copies would fill up with pivots that are all about equally near.
     """
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * most).select("embedding").collect()
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", F.xxhash64("embedding")).limit(4 * most).select("embedding").collect()
     by_length: dict[int, list] = {}
     for (vector,) in drawn:
         by_length.setdefault(len(vector), []).append(vector)
@@ -103,7 +103,7 @@ def link_in_lists(postings: DataFrame, threshold: float, shared: int) -> DataFra
 
     def compare(group: pa.Table):
         pivot, dims, block_a, block_b = (group[k][0].as_py() for k in keys)
-        ids, copies, block = (group[k].to_numpy() for k in ("vec_id", "copies", "block"))
+        ids, copies, block = (group[k].to_numpy() for k in ("class", "copies", "block"))
         direction, near = unit(matrix(group["embedding"], dims)), matrix(group["near"], len(group["near"][0]))
         totals, links = np.zeros(len(ids), np.int64), []
         for i in range(0, len(ids), TILE):
@@ -165,23 +165,26 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, pivots: int = 256,
     keyed = saved(vectors.select(
         F.col("vec_id").cast("long"), (usable(e) & F.coalesce(F.exists(e, lambda x: x != 0), F.lit(False))).alias("usable"),
         F.xxhash64(F.lit(1), e).alias("h1"), F.xxhash64(F.lit(2), e).alias("h2")))
-    classes = keyed.where("usable").groupBy("h1", "h2").agg(F.min("vec_id").alias("class"), F.count("*").alias("copies"))
-    classes = saved(classes)
+    classes = keyed.where("usable").groupBy("h1", "h2").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    # Numbers of their own, as different vectors can share an id.
+    classes = saved(classes.withColumn("class", F.monotonically_increasing_id()))
     chosen = (vectors.select(F.col("vec_id").cast("long"), "embedding", F.xxhash64(F.lit(1), e).alias("h1"),
                              F.xxhash64(F.lit(2), e).alias("h2"))
-              .join(classes.withColumnRenamed("class", "vec_id"), ["vec_id", "h1", "h2"])
-              .select("vec_id", "embedding", "copies").dropDuplicates(["vec_id"]))
+              .join(classes, ["vec_id", "h1", "h2"])
+              .select("class", "vec_id", "embedding", "copies").dropDuplicates(["class"]))
     described = nearest_pivots(chosen, choose_pivots(chosen, pivots), nearest)
     # The first pivot that a pair shares is never among the last ``shared - 1`` of either.
     lists = F.slice("near", F.lit(1), F.greatest(F.size("near") - (shared - 1), F.lit(1)))
     postings = saved(described.withColumn("dims", F.size("embedding")).withColumn("pivot", F.explode(lists)))
-    dealt = deal_hot_groups(postings, ["pivot", "dims"], F.col("vec_id"), list_rows)
+    dealt = deal_hot_groups(postings, ["pivot", "dims"], F.col("class"), list_rows)
     found = saved(link_in_lists(dealt, threshold, shared))
     totals = found.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("copies").alias("others"))
     named = (classes.join(totals, "class", "left")
              .join(components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "class"), "class", "left"))
-    named = named.select("h1", "h2", F.lit(True).alias("usable"), F.coalesce("component", "class").alias("component_id"),
-                         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    least = named.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    named = named.join(least, "component", "left").select(
+        "h1", "h2", F.lit(True).alias("usable"), F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return keyed.join(named, ["h1", "h2", "usable"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))

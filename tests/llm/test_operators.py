@@ -147,6 +147,13 @@ def test_near_vectors_find_links_and_no_others(spark):
         assert found[240]["component_id"] == 0
 
 
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(5, [1.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (7, [1.0, 0.1, 0.0]), (8, [0.0, 1.0, 0.1]), (9, [0.0, 1.0, 0.2]), (3, [0.0, 0.0, 1.0])]
+    found = vectordups.near_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [
+        (3, 0, 3), (5, 1, 5), (5, 2, 5), (7, 1, 5), (8, 2, 5), (9, 2, 5)]
+
+
 def test_mix_shares_out_shortages_and_repeats_by_epoch(spark):
     leaves = [("a", "x", "1", 100), ("a", "x", "2", 1000), ("a", "y", "1", 1000), ("b", "x", "1", 5000)]
     frame = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
