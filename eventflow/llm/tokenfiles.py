@@ -8,8 +8,11 @@ lists; ``documents`` names the documents that end in the row.
 
 from __future__ import annotations
 
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,21 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventflow.llm.bpe import SPLIT, read_definition
+from eventflow.llm.bpe import SPLIT, byte_letters, read_definition
 from eventflow.llm.common import map_texts, partitions, shared_folder, text_slices
 from eventflow.sources.tables import read_table
 
-KNOWN_WORDS = 300_000
+KNOWN_PARTS = 800_000
+LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 BATCH_TOKENS = 1 << 21
 
 
 class WordIds(dict):
-    """Token ids of words as bytes; a word new to it goes through the tokenizer."""
+    """Token ids, as bytes, of what follows a space, by a byte-level BPE tokenizer; something new goes through its merges.
+
+    No word that merges stay within goes on after a space that a letter, digit
+    or sign follows, so texts are cut there and each part is worked out once.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -35,23 +43,48 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = id_type(self.tokenizer.get_vocab_size())
+        self.signs = {sign: self.merged(sign) for sign in ".,;:!?\n"}  # after letters, each is a word of its own
+
+    def pack(self, ids: list[int]) -> bytes:
+        return array("H" if self.kind.itemsize == 2 else "I", ids).tobytes()
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+    def merged(self, word: str) -> bytes:
+        """The ids of a text that is a single word."""
+        return self.pack([token.id for token in self.merges.tokenize(word.encode().decode("latin-1").translate(self.letters))])
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
+    def words(self, text: str) -> bytes:
+        return b"".join([self.merged(word) for word in SPLIT.findall(text)])
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= KNOWN_PARTS:
             self.clear()
-        self[word] = found = self.ids(word)
+        last = part[-1:]
+        if part.isalpha():
+            found = self.merged(" " + part)
+        elif last not in self.signs or not part[:-1].isalpha():
+            found = self.words(" " + part)
+        else:
+            found = self[part[:-1]] + self.signs[last]
+        self[part] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        """Merges never cross words, so each word's ids are worked out once."""
         if any(s in text for s in self.special):
-            return self.ids(text)
-        return b"".join([self[word] for word in SPLIT.findall(text)])
+            return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if LOOSE_SPACE.search(text):
+            return self.words(text)
+        first, *parts = text.split(" ")
+        return self.words(first) + b"".join([self[part] for part in parts])
+
+
+@lru_cache(1)
+def word_ids(definition: str) -> WordIds:
+    """One for all tasks of a Python worker, which thus works out common parts once."""
+    return WordIds(definition)
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -115,7 +148,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, length: int
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        words = WordIds(sent.value)
+        words = word_ids(sent.value)
         end = np.array([end_id], words.kind).tobytes()
 
         def documents():
