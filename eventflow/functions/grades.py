@@ -12,10 +12,12 @@ def grade_ratio(current: Column, baseline: Column, warn_pct: int = 5, fail_pct:
     """OK / WARNING / ERROR on the relative change, compared exactly in integers.
 
     ``ERROR`` if 100*|cur - base| > fail*base, ``WARNING`` if > warn*base;
-    both bounds are strict (1000 -> 1200 is a WARNING, 1201 an ERROR).
+    both bounds are strict (1000 -> 1200 is a WARNING, 1201 an ERROR). Nothing
+    is a change against a base of 0.
     """
     change = F.abs(current - baseline) * 100
-    return (F.when(change > baseline * fail_pct, F.lit("ERROR"))
+    return (F.when(baseline == 0, F.lit("OK"))
+            .when(change > baseline * fail_pct, F.lit("ERROR"))
             .when(change > baseline * warn_pct, F.lit("WARNING"))
             .otherwise(F.lit("OK")))
 

@@ -23,20 +23,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def params_schema(slots: tuple[str, ...] = SLOTS, slot_types: dict[str, str] | None = None,
-                  field: str = "event_params") -> str:
+def entry_type(slots: tuple[str, ...] = SLOTS, slot_types: dict[str, str] | None = None) -> str:
     types = slot_types or SLOT_TYPES
     value = ", ".join(f"{s}: {types[s]}" for s in slots)
-    return f"{field} array<struct<key: string, value: struct<{value}>>>"
+    return f"struct<key: string, value: struct<{value}>>"
+
+
+def wrapped_array(col: Column | str, entry: str) -> Column:
+    """The array that a cell's JSON object holds under ``event_params``; null when there is none.
+
+    The JSON reader stops after the first value. Read as the only item of an
+    array, a cell with more text after its object is invalid, as it should be.
+    """
+    items = F.from_json(F.concat(F.lit("["), _col(col), F.lit("]")), f"array<struct<event_params: array<{entry}>>>", JSON_OPTIONS)
+    only = F.transform(F.array(items), lambda i: F.when(F.size(i) == 1, F.get(i, 0).getField("event_params")))
+    return F.get(only, 0)
 
 
 def param_array(col: Column | str = "event_params", slots: tuple[str, ...] = SLOTS,
                 slot_types: dict[str, str] | None = None) -> Column:
     """The parameter array of each event; null when there is none."""
-    # from_json stops after the first value; as an array item, a cell with more text after it is invalid.
-    whole = F.json_array_length(F.concat(F.lit("["), _col(col), F.lit("]"))) == 1
-    parsed = F.from_json(F.when(whole, _col(col)), params_schema(slots, slot_types), JSON_OPTIONS)
-    return parsed.getField("event_params")
+    return wrapped_array(col, entry_type(slots, slot_types))
 
 
 def param_matches(params: Column, key: str) -> Column:
@@ -69,12 +76,16 @@ def param_lookup(col: Column | str, key: str, slot: str = "string_value",
 
 
 def json_scalar(col: Column | str, path: str) -> Column:
-    """Scalar at ``path`` as text.
+    """Scalar at ``path`` of a JSON cell as text; null if the cell is null or invalid JSON, else as ``variant_scalar``."""
+    return variant_scalar(F.try_parse_json(_col(col)), path)
+
+
+def variant_scalar(doc: Column, path: str) -> Column:
+    """Scalar at ``path`` of a parsed cell as text.
 
-    Null if the cell is null or invalid JSON, the path is absent, or the value
-    is JSON null, an object or an array. Strings come back unquoted.
+    Null if the path is absent or the value is JSON null, an object or an
+    array. Strings come back unquoted.
     """
-    doc = F.try_parse_json(_col(col))
     value = F.try_variant_get(doc, path, "variant")
     kind = F.schema_of_variant(value)
     is_scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))

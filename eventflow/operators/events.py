@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from eventflow.contract import TABLE_COLUMNS
 from eventflow.functions.dates import parse_event_date
 from eventflow.functions.grades import grade_ratio
-from eventflow.functions.params import JSON_OPTIONS, SLOT_TYPES, SLOTS, json_scalar, param_array
+from eventflow.functions.params import SLOT_TYPES, SLOTS, json_scalar, param_array, wrapped_array
 from eventflow.operators.views import with_param
 
 EVENT_KEYS = ["event_timestamp", "event_name", "user_pseudo_id", "stream_id", "ingest_date"]
@@ -141,8 +141,7 @@ def row_count_gate(events: DataFrame, warn_pct: int = 5, fail_pct: int = 20) ->
 
 def has_param_array() -> F.Column:
     """event_params is a JSON object holding an array under ``event_params``."""
-    return F.from_json("event_params", "event_params array<string>", JSON_OPTIONS) \
-        .getField("event_params").isNotNull()
+    return wrapped_array("event_params", "string").isNotNull()
 
 
 def row_level_expectations(events: DataFrame, warn_below: float = 0.95,

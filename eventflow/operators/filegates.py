@@ -42,7 +42,7 @@ def header_contract_check(parsed: DataFrame, contract: Contract) -> DataFrame:
             .select("path",
                     F.when(names == expected, F.lit("OK")).otherwise(F.lit("ERROR")).alias("status"),
                     F.array_except(expected, names).alias("missing"),
-                    F.array_except(names, expected).alias("extra")))
+                    F.filter(names, lambda n: ~F.array_contains(expected, n)).alias("extra")))
 
 
 def record_fits(fields: F.Column, contract: Contract) -> F.Column:

@@ -238,7 +238,7 @@ SIZE_DELTA_GATE_SQL = f"""
 SELECT stream_id, ingest_date, size_bytes, prev_bytes,
        CAST(CASE WHEN prev_bytes = 0 THEN 0.0 ELSE abs(size_bytes - prev_bytes) * 100.0 / prev_bytes END AS DOUBLE)
          AS delta_pct,
-       CASE WHEN 100 * abs(size_bytes - prev_bytes) > 20 * prev_bytes THEN 'ERROR'
+       CASE WHEN prev_bytes = 0 THEN 'OK' WHEN 100 * abs(size_bytes - prev_bytes) > 20 * prev_bytes THEN 'ERROR'
             WHEN 100 * abs(size_bytes - prev_bytes) > 5 * prev_bytes THEN 'WARNING' ELSE 'OK' END AS status
 FROM ({PREVIOUS_DAY_LOOKUP_SQL})
 """

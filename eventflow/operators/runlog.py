@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, functions as F
 
-from eventflow.functions.grades import SEVERITIES, severity_rank
+from eventflow.functions.grades import SEVERITIES, delta_pct, severity_rank, status_to_severity
 
 LOG_COLUMNS = ["run_id", "ts", "day", "component", "step", "severity", "message"]
 LOG_SCHEMA = ("run_id string, ts timestamp, day date, component string, step string, "
@@ -107,6 +107,85 @@ def load_latency_check(landed: DataFrame, log: DataFrame,
                          F.when(ok, F.lit("OK")).otherwise(F.lit("WARNING")).alias("status"))
 
 
+# What a run log entry says in columns of its own; those not named for a step are null.
+RUN_ENTRY = ("step string, path string, ingest_date date, severity string, size_bytes bigint, updated_at timestamp, "
+             "delta_pct double, n_rows bigint")
+
+
+def _entry(step: str, severity: F.Column | str, **values: F.Column) -> F.Column:
+    values |= {"step": F.lit(step), "severity": F.lit(severity) if isinstance(severity, str) else severity}
+    return F.struct(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in (f.split() for f in RUN_ENTRY.split(", "))])
+
+
+def listing_entries(objects: DataFrame) -> DataFrame:
+    """``list`` entries, one per object, and one ``freshness`` entry with the latest update of them all."""
+    listed = objects.select(_entry("list", "INFO", path=F.col("object_path"), size_bytes=F.col("size_bytes"), updated_at=F.col("updated_at")).alias("e"))
+    latest = objects.agg(F.max("updated_at").alias("latest")).select(_entry("freshness", "INFO", updated_at=F.col("latest")).alias("e"))
+    return listed.union(latest).select("e.*")
+
+
+def request_entries(requests: DataFrame) -> DataFrame:
+    """``land``, ``header``, ``size`` and ``load`` entries of each request and its file's verdicts; an error is the last one."""
+    about = {"path": F.col("target_path"), "ingest_date": F.col("ingest_date")}
+    landed = F.col("action") != "missing"
+    headed = landed & (F.col("header_format") == "OK") & (F.col("header_contract") == "OK")
+    sized = headed & (F.col("size_delta") != "ERROR")
+    fits = F.col("status") == "OK"
+    grade = lambda ok: F.when(ok, "INFO").otherwise("ERROR")
+    steps = F.array(
+        _entry("land", grade(landed), **about),
+        F.when(landed, _entry("header", grade(headed), **about)),
+        F.when(headed, _entry("size", status_to_severity(F.col("size_delta")), **about, size_bytes=F.col("size_bytes"),
+                              delta_pct=delta_pct(F.col("size_bytes"), F.coalesce("prev_bytes", "size_bytes")))),
+        F.when(sized, _entry("load", grade(fits), **about, n_rows=F.col("n_rows"))))
+    return requests.select(F.explode(F.filter(steps, lambda e: e.isNotNull())).alias("e")).select("e.*").distinct()
+
+
+def recovery_worklist(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """Days of a stream with a failed run: whether a later load made up for it, and else where the day can be loaded from.
+
+    ``(stream_id, day, failed_runs, failed_at, recovered_at, action)``. A run
+    belongs to the stream that its messages name. ``action`` is ``replay`` if
+    the day's landed file is listed in ``objects``, ``backfill`` if only its
+    archive is, else ``none``; null once the day is recovered. A failure and
+    its next load meet by stream and day, never by comparing all entries.
+    """
+    named = F.regexp_extract("message", r"stream[- ]([0-9]+)", 1)
+    streams = log.groupBy("run_id").agg(F.max(F.when(named != "", named.cast("long"))).alias("stream_id"))
+    entries = log.join(streams, "run_id").select("run_id", "stream_id", "day", "ts", "severity", "step", "message")
+    failed = entries.where("severity = 'ERROR'").groupBy("stream_id", "day").agg(
+        F.count_distinct("run_id").alias("failed_runs"), F.min("ts").alias("failed_at"))
+    loads = entries.where((F.col("step") == "load") & F.col("message").rlike("^Loaded [0-9]+ rows ")).select(
+        F.col("stream_id").alias("l_stream"), F.col("day").alias("l_day"), F.col("ts").alias("loaded_at"))
+    later = F.col("stream_id").eqNullSafe(F.col("l_stream")) & (F.col("day") == F.col("l_day")) & (F.col("loaded_at") > F.col("failed_at"))
+    met = failed.join(loads, later, "left").groupBy("stream_id", "day", "failed_runs", "failed_at").agg(F.min("loaded_at").alias("recovered_at"))
+    listed = objects.select(F.regexp_replace("object_path", r"\.gz$", "").alias("path")).distinct()
+    stream = F.col("stream_id").cast("string")
+    met = met.withColumn("landed", F.concat(F.lit("raw/stream-"), stream, F.date_format("day", "/yyyy/MM/dd/"), F.lit("events_export.csv"))) \
+        .withColumn("archive", F.concat(F.lit("backups/stream-"), stream, F.date_format("day", "/yyyy-MM-dd_"), F.lit("events_export.csv")))
+    for place in ("landed", "archive"):
+        met = met.join(listed.select(F.col("path").alias(place), F.lit(True).alias(f"has_{place}")), place, "left")
+    action = F.when(F.col("has_landed"), "replay").when(F.col("has_archive"), "backfill").otherwise("none")
+    return met.select("stream_id", "day", "failed_runs", "failed_at", "recovered_at", F.when(F.col("recovered_at").isNull(), action).alias("action"))
+
+
+RECOVERY_WORKLIST_SQL = """
+WITH s AS (SELECT run_id, max(CAST(nullif(regexp_extract(message, 'stream[- ]([0-9]+)', 1), '') AS BIGINT)) AS stream_id FROM ingest_log GROUP BY run_id),
+e AS (SELECT * FROM ingest_log JOIN s USING (run_id)),
+f AS (SELECT stream_id, day, CAST(count(DISTINCT run_id) AS BIGINT) AS failed_runs, min(ts) AS failed_at
+      FROM e WHERE severity = 'ERROR' GROUP BY stream_id, day),
+r AS (SELECT f.*, (SELECT min(ts) FROM e WHERE e.stream_id IS NOT DISTINCT FROM f.stream_id AND e.day = f.day AND e.ts > f.failed_at
+                   AND e.step = 'load' AND regexp_matches(e.message, '^Loaded [0-9]+ rows ')) AS recovered_at FROM f),
+p AS (SELECT *, 'raw/stream-' || stream_id || '/' || strftime(day, '%Y/%m/%d') || '/events_export.csv' AS landed,
+             'backups/stream-' || stream_id || '/' || strftime(day, '%Y-%m-%d') || '_events_export.csv' AS archive FROM r)
+SELECT stream_id, day, failed_runs, failed_at, recovered_at,
+       CASE WHEN recovered_at IS NOT NULL THEN NULL
+            WHEN EXISTS (SELECT 1 FROM bucket_objects WHERE object_path IN (landed, landed || '.gz')) THEN 'replay'
+            WHEN EXISTS (SELECT 1 FROM bucket_objects WHERE object_path IN (archive, archive || '.gz')) THEN 'backfill' ELSE 'none' END AS action
+FROM p
+"""
+
+
 # DuckDB SQL for the reports above; the tests compare.
 _DUCK_RANK = "list_position(['INFO', 'WARNING', 'ERROR'], severity)"
 

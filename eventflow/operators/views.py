@@ -253,10 +253,10 @@ FROM (
          CASE WHEN size(m) > 1 THEN CAST(raise_error('more than one page_title parameter in one event') AS STRING)
               ELSE get(m, 0).value.string_value END AS page_title
   FROM (SELECT event_date, event_params FROM {source} WHERE event_name = 'page_view')
-  LATERAL VIEW inline(array(struct(filter(
-      from_json(CASE WHEN json_array_length(concat('[', event_params, ']')) = 1 THEN event_params END, 'event_params array<struct<key: string, value: struct<string_value: string>>>',
-                map('allowSingleQuotes', 'false')).event_params,
-      p -> p.key = 'page_title') AS m))) t)
+  LATERAL VIEW inline(transform(array(
+      from_json(concat('[', event_params, ']'), 'array<struct<event_params: array<struct<key: string, value: struct<string_value: string>>>>>',
+                map('allowSingleQuotes', 'false'))),
+      i -> struct(filter(CASE WHEN size(i) = 1 THEN get(i, 0).event_params END, p -> p.key = 'page_title') AS m))) t)
 WHERE page_title IS NOT NULL
 """
 
@@ -291,6 +291,17 @@ SELECT /*+ BROADCAST(r) */ t.page_title, t.total_page_views, r.page_rank FROM to
 VIEW_ORDER = ("page_metrics", "daily_kpis", "top_page_titles")
 
 
+def view_definitions(source: str, names: dict[str, str] | None = None) -> dict[str, str]:
+    """The SQL text of each view over the relation ``source``; ``top_page_titles`` reads ``page_metrics`` by its name."""
+    names = names or {}
+    return {
+        "page_metrics": PAGE_METRICS_VIEW.format(event_date=SPARK_EVENT_DATE, source=source),
+        "daily_kpis": DAILY_KPIS_VIEW.format(event_date_d=SPARK_EVENT_DATE.replace("event_date", "d.event_date"),
+                                             source=source, accuracy=MEDIAN_ACCURACY),
+        "top_page_titles": TOP_PAGE_TITLES_VIEW.format(page_metrics=names.get("page_metrics", "page_metrics")),
+    }
+
+
 def publish_views(spark, source: str, names: dict[str, str] | None = None,
                   only: tuple[str, ...] = VIEW_ORDER) -> list[str]:
     """Create or replace the named views over the relation ``source``.
@@ -300,12 +311,7 @@ def publish_views(spark, source: str, names: dict[str, str] | None = None,
     """
     names = {"daily_kpis": "daily_kpis", "page_metrics": "page_metrics",
              "top_page_titles": "top_page_titles", **(names or {})}
-    bodies = {
-        "page_metrics": PAGE_METRICS_VIEW.format(event_date=SPARK_EVENT_DATE, source=source),
-        "daily_kpis": DAILY_KPIS_VIEW.format(event_date_d=SPARK_EVENT_DATE.replace("event_date", "d.event_date"),
-                                             source=source, accuracy=MEDIAN_ACCURACY),
-        "top_page_titles": TOP_PAGE_TITLES_VIEW.format(page_metrics=names["page_metrics"]),
-    }
+    bodies = view_definitions(source, names)
     wanted = set(only) | ({"page_metrics"} if "top_page_titles" in only else set())
     for key in VIEW_ORDER:
         if key in wanted:

@@ -100,5 +100,9 @@ def load_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runlog.load_verification(read_events(spark, tables_dir), _log(spark, tables_dir))
 
 
+def recovery_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.recovery_worklist(read_table(spark, tables_dir, "ingest_log"), read_table(spark, tables_dir, "bucket_objects"))
+
+
 def load_latency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runlog.load_latency_check(_landed(spark, tables_dir), _log(spark, tables_dir))

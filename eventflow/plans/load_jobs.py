@@ -9,36 +9,27 @@ job again replaces rather than doubles what it loaded before.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventflow.contract import contract_frame, contract_pairs
 from eventflow.functions import csvtext
 from eventflow.functions.grades import status_to_severity
 from eventflow.operators import filegates as fg
-from eventflow.operators import landing
-from eventflow.plans.loads import Gates, gate_and_load, landed_sizes
-from eventflow.session import shared_dir
+from eventflow.operators import landing, runlog
+from eventflow.plans.loads import Gates, day_sizes, gate_and_load, landed_sizes, load_parsed, parsed_landed
+from eventflow.session import run_dir, workspace
 from eventflow.sources.contractfile import contract_from_schema, read_contract, save_contract
-from eventflow.sources.csvfiles import headers, parsed_files, record_rows
-from eventflow.sources.eventtable import append_log, log_entries, table_exists
+from eventflow.sources.csvfiles import headers, record_rows
+from eventflow.sources.eventtable import append_log, append_run_entries, log_entries, read_run_entries, table_exists
 from eventflow.sources.objectstore import read_back, write_once
 from eventflow.sources.tables import read_events, read_table, table_path
 
 DROP_PATTERN = r"^drop/stream-[0-9]+/events_export\.csv$"
 
 
-def workspace(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Stable folder for one job over one input folder, under the shared folder."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/eventflow/work/{key}/{job}"
-
-
 def _contract(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
     return contract_pairs(read_table(spark, tables_dir, "schema_contract"))
 
@@ -49,7 +40,7 @@ def _export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, files: DataFrame,
                   contract: list[tuple[str, str]] | None, work: str, component: str = "ingest",
-                  load_listed: bool = True) -> tuple[DataFrame, DataFrame]:
+                  load_listed: bool = True, gzipped_days: bool = False) -> tuple[DataFrame, DataFrame]:
     """Land requested files (write-once), gate them, load those that pass.
 
     ``requests`` is ``(source_path, ingest_date)``; ``objects`` the listing of
@@ -58,8 +49,9 @@ def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame,
     it is when ``load_listed``, else left alone. One request per target is
     chosen before any bytes are read, and what is loaded is the landed copy,
     also when an earlier run wrote it. Without a ``contract`` the saved one is
-    used; the first run infers it and saves it. Returns (per-request outcome,
-    loaded rows).
+    used; the first run infers it and saves it. Sizes are compared with the
+    plain file of the day before or, with ``gzipped_days``, also with a gzipped
+    one by what it unpacks to. Returns (per-request outcome, loaded rows).
     """
     run_id = uuid.uuid4().hex
     planned = landing.plan_landing(requests, objects).cache()
@@ -76,13 +68,20 @@ def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame,
     to_check = to_load.join(landed, "target_path", "left").select(
         F.col("target_path").alias("path"), F.coalesce("content", F.lit(b"").cast("binary")).alias("content"),
         "stream_id", "ingest_date")
-    sizes = landed_sizes(objects).unionByName(
-        to_copy.join(copies, "target_path").select("stream_id", "ingest_date", "size_bytes"))
+    if gzipped_days:
+        copied = copies.select(F.col("target_path").alias("object_path"), "size_bytes")
+        contents = files.where(F.col("path").startswith("raw/")).select("path", "content")
+        sizes = day_sizes(objects.select("object_path", "size_bytes").unionByName(copied),
+                          contents.union(landed.select("target_path", "content")))
+    else:
+        sizes = landed_sizes(objects).unionByName(
+            to_copy.join(copies, "target_path").select("stream_id", "ingest_date", "size_bytes"))
+    parsed = parsed_landed(to_check)
     inferred = contract is None
     if inferred:
-        contract = saved_or_inferred_contract(spark, to_check, f"{work}/contract.json")
-    outcome = gate_and_load(spark, to_check, contract, f"{work}/tables/web_events", sizes=sizes, gates=Gates(),
-                            log_path=f"{work}/run_log", component=component, run_id=run_id)
+        contract = saved_or_inferred_contract(spark, parsed, f"{work}/contract.json")
+    outcome = load_parsed(spark, parsed, contract, f"{work}/tables/web_events", sizes=sizes, gates=Gates(),
+                          log_path=f"{work}/run_log", component=component, run_id=run_id)
     if inferred:
         save_contract(contract, f"{work}/contract.json")
     landing_log = planned.select(
@@ -92,25 +91,40 @@ def land_and_load(spark: SparkSession, requests: DataFrame, objects: DataFrame,
         F.concat_ws(" ", F.col("action"), F.col("source_path"), F.lit("->"),
                     F.coalesce("target_path", F.lit("(no target)"))).alias("message"))
     append_log(log_entries(landing_log, run_id, component), f"{work}/run_log")
-    result = planned.join(outcome.verdicts.select(F.col("path").alias("target_path"), "status", "n_rows"),
+    result = planned.join(outcome.verdicts.drop("stream_id", "ingest_date").withColumnRenamed("path", "target_path"),
                           "target_path", "left")
     return result, outcome.loaded
 
 
-def ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load each requested drop newer than the table's latest ingest date.
-
-    With an empty contract table, the first run infers the contract from the files it loads.
-    """
+def load_requested_drops(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Land, check and load each requested drop newer than the table's latest ingest date; as ``land_and_load`` returns."""
     latest = read_events(spark, tables_dir).agg(F.max("ingest_date")).first()[0]
     manifest = read_table(spark, tables_dir, "load_manifest")
     requests = manifest.where(F.col("source_path").rlike(DROP_PATTERN))
     if latest is not None:
         requests = requests.where(F.col("ingest_date") > F.lit(latest))
-    _, loaded = land_and_load(spark, requests.select("source_path", "ingest_date"),
-                              read_table(spark, tables_dir, "bucket_objects"), _export_files(spark, tables_dir),
-                              _contract(spark, tables_dir) or None, workspace(spark, tables_dir, "ingest_daily"))
-    return loaded
+    return land_and_load(spark, requests.select("source_path", "ingest_date"),
+                         read_table(spark, tables_dir, "bucket_objects"), _export_files(spark, tables_dir),
+                         _contract(spark, tables_dir) or None, work)
+
+
+def ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that the daily load of all requested drops adds.
+
+    With an empty contract table, the first run infers the contract from the files it loads.
+    """
+    return load_requested_drops(spark, tables_dir, workspace(spark, tables_dir, "ingest_daily"))[1]
+
+
+def ingest_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that one daily load logs, as columns: what was listed, then each request's steps up to its first error."""
+    objects = read_table(spark, tables_dir, "bucket_objects")
+    work = run_dir(spark, "ingest_run_log")
+    requests, _ = load_requested_drops(spark, tables_dir, work)
+    run_id = uuid.uuid4().hex
+    entries = runlog.listing_entries(objects).unionByName(runlog.request_entries(requests))
+    append_run_entries(entries, f"{work}/run_entries", run_id, "ingest")
+    return read_run_entries(spark, f"{work}/run_entries", run_id)
 
 
 def backfill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +134,7 @@ def backfill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _ = land_and_load(spark, archives.select("source_path", "ingest_date"), objects,
                               _export_files(spark, tables_dir), _contract(spark, tables_dir),
                               workspace(spark, tables_dir, "backfill_archives"), component="backfill",
-                              load_listed=False)
+                              load_listed=False, gzipped_days=True)
     loaded = F.col("action") == "copied"
     return result.select(
         "source_path", "stream_id", "ingest_date", "target_path", "action",
@@ -167,34 +181,30 @@ def most_common_header(files_headers: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("count").desc(), F.col("header").asc()).limit(1).select("header")
 
 
-def saved_or_inferred_contract(spark: SparkSession, files: DataFrame, path: str) -> list[tuple[str, str]]:
-    """The contract saved at ``path``; without one, the names and types that ``files (path, content)`` show.
+def saved_or_inferred_contract(spark: SparkSession, parsed: DataFrame, path: str) -> list[tuple[str, str]]:
+    """The contract saved at ``path``; without one, the names and types that the files ``parsed`` show.
 
     Names are those of the most common header; types are inferred from its
     files, but for those with a record of another number of cells.
     """
     if table_exists(spark, path):
         return contract_pairs(read_contract(spark, path))
-    parsed = parsed_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     chosen = most_common_header(parsed.select("header")).first()
     if chosen is None:
         raise ValueError("no landed file has a well-formed header")
     names = chosen["header"].split(",")
     whole = parsed.where((F.col("header") == chosen["header"])
                          & F.forall("recs", lambda r: F.size(csvtext.cells(r)) == len(names)))
-    types = fg.votes_to_types(fg.column_type_votes(record_rows(whole), len(names)), names)
-    pairs = contract_pairs(types)
-    parsed.unpersist()
-    return pairs
+    return contract_pairs(fg.votes_to_types(fg.column_type_votes(record_rows(whole), len(names)), names))
 
 
 def first_load(spark: SparkSession, files: DataFrame, work: str) -> DataFrame:
     """Infer types, create the table, load the files and save the contract; later runs load with the saved one."""
     contract_path = f"{work}/contract.json"
-    landed = landed_files(files).where(F.col("ingest_date").isNotNull())
-    pairs = saved_or_inferred_contract(spark, landed, contract_path)
-    gate_and_load(spark, landed, pairs, f"{work}/tables/web_events", gates=Gates(size=False),
-                  log_path=f"{work}/run_log", component="first_load")
+    parsed = parsed_landed(landed_files(files).where(F.col("ingest_date").isNotNull()))
+    pairs = saved_or_inferred_contract(spark, parsed, contract_path)
+    load_parsed(spark, parsed, pairs, f"{work}/tables/web_events", gates=Gates(size=False),
+                log_path=f"{work}/run_log", component="first_load")
     if not table_exists(spark, contract_path):
         save_contract(pairs, contract_path)
     return read_contract(spark, contract_path).select("ordinal", "name", "type")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventflow.functions import csvtext
 from eventflow.functions.grades import grade_ratio, status_to_severity, worst_status
 from eventflow.operators import filegates as fg
-from eventflow.sources.csvfiles import parsed_files, record_rows
+from eventflow.operators.landing import LANDED_FILE, landed_paths
+from eventflow.sources.csvfiles import parsed_files, record_rows, unpacked
 from eventflow.sources.csvsplit import landed_headers, landed_records
 from eventflow.sources.eventtable import (SOURCE_FILE, append_log, clear_files, log_entries, read_event_table,
                                           write_event_rows)
@@ -30,9 +31,10 @@ RESULT_SCHEMA = "path string, stream_id bigint, ingest_date date, status string,
 
 @dataclass
 class Gates:
-    """Which checks a loader applies (size bounds as in the size gate)."""
+    """Which checks a loader applies (size bounds as in the size gate); ``names`` compares header names with the contract's."""
 
     headers: bool = True
+    names: bool = True
     size: bool = True
     warn_pct: int = 5
     fail_pct: int = 20
@@ -44,6 +46,15 @@ class LoadOutcome:
     loaded: DataFrame     # the typed rows written by this run (table columns)
 
 
+def with_size_grade(files: DataFrame, sizes: DataFrame, gates: Gates) -> DataFrame:
+    """Add ``prev_bytes``, the size of the stream's file of the day before if there is one, and the verdict ``size_delta``."""
+    prev = (sizes.select("stream_id", F.date_add("ingest_date", 1).alias("ingest_date"),
+                         F.col("size_bytes").alias("prev_bytes"))
+            .groupBy("stream_id", "ingest_date").agg(F.max("prev_bytes").alias("prev_bytes")))
+    return files.join(prev, ["stream_id", "ingest_date"], "left").withColumn(
+        "size_delta", grade_ratio(F.col("size_bytes"), F.coalesce("prev_bytes", "size_bytes"), gates.warn_pct, gates.fail_pct))
+
+
 def grade_files(checked: DataFrame, contract: Contract, sizes: DataFrame | None, gates: Gates) -> DataFrame:
     """Per file: header, size and record verdicts and the overall status.
 
@@ -57,20 +68,14 @@ def grade_files(checked: DataFrame, contract: Contract, sizes: DataFrame | None,
         "path", "stream_id", "ingest_date", "size_bytes", "n_records", "n_misfits",
         (F.when(fmt_ok, F.lit("OK")).otherwise(F.lit("ERROR")) if gates.headers
          else F.lit(None).cast("string")).alias("header_format"),
-        (F.when(fmt_ok, F.when(names_ok, F.lit("OK")).otherwise(F.lit("ERROR"))) if gates.headers
+        (F.when(fmt_ok, F.when(names_ok, F.lit("OK")).otherwise(F.lit("ERROR"))) if gates.headers and gates.names
          else F.lit(None).cast("string")).alias("header_contract"),
         F.when(F.col("n_misfits") == 0, F.lit("OK")).otherwise(F.lit("ERROR")).alias("records"))
     if gates.size and sizes is not None:
-        prev = (sizes.select("stream_id", F.date_add("ingest_date", 1).alias("ingest_date"),
-                             F.col("size_bytes").alias("prev_bytes"))
-                .groupBy("stream_id", "ingest_date").agg(F.max("prev_bytes").alias("prev_bytes")))
-        out = out.join(prev, ["stream_id", "ingest_date"], "left").withColumn(
-            "size_delta", grade_ratio(F.col("size_bytes"), F.coalesce("prev_bytes", "size_bytes"),
-                                      gates.warn_pct, gates.fail_pct)).withColumn(
-            "size_change_pct", F.round(F.try_divide((F.col("size_bytes") - F.col("prev_bytes")) * 100.0, "prev_bytes"), 1)
-        ).drop("prev_bytes")
+        out = with_size_grade(out, sizes, gates)
     else:
-        out = out.withColumn("size_delta", F.lit(None).cast("string")).withColumn("size_change_pct", F.lit(None).cast("double"))
+        out = out.withColumn("prev_bytes", F.lit(None).cast("long")).withColumn("size_delta", F.lit(None).cast("string"))
+    out = out.withColumn("size_change_pct", F.round(F.try_divide((F.col("size_bytes") - F.col("prev_bytes")) * 100.0, "prev_bytes"), 1))
     worst = worst_status(F.col("header_format"), F.col("header_contract"), F.col("size_delta"), F.col("records"))
     passed = F.coalesce(worst, F.lit("OK")) != "ERROR"
     return out.withColumn("status", F.when(passed, F.lit("OK")).otherwise(F.lit("ERROR"))) \
@@ -128,11 +133,19 @@ def gate_and_load(spark: SparkSession, files: DataFrame, contract: Contract, tab
     then disk) between the verdicts and the write, so each file is read and
     unpacked once; a lost executor recomputes its share.
     """
+    return load_parsed(spark, parsed_landed(files), contract, table_path, sizes, gates, log_path, component, run_id, mode)
+
+
+def parsed_landed(files: DataFrame) -> DataFrame:
+    """Landed files ``(path, content, stream_id, ingest_date)`` cut into records, kept for several steps of a load."""
+    return parsed_files(files, keep=("stream_id", "ingest_date")).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def load_parsed(spark: SparkSession, parsed: DataFrame, contract: Contract, table_path: str, sizes: DataFrame | None = None,
+                gates: Gates = Gates(), log_path: str | None = None, component: str = "ingest", run_id: str | None = None,
+                mode: str = "replace_file") -> LoadOutcome:
+    """``gate_and_load`` of files that ``parsed_landed`` has read already; lets go of them at the end."""
     run_id = run_id or uuid.uuid4().hex
-    staged = files.select("path", "content", "stream_id", "ingest_date",
-                          F.length("content").cast("long").alias("size_bytes"))
-    parsed = parsed_files(staged, keep=("stream_id", "ingest_date", "size_bytes")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
     checked = fg.file_fits(parsed, contract).select(*CHECK_COLUMNS)
     verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
     outcome = _write_and_log(spark, verdicts, record_rows(parsed), contract, table_path, log_path,
@@ -167,8 +180,20 @@ def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contr
     return outcome
 
 
+def day_sizes(objects: DataFrame, files: DataFrame) -> DataFrame:
+    """``(stream_id, ingest_date, size_bytes)``: the file landed for each stream and day, by its decompressed size.
+
+    A gzipped file counts where no plain one landed. Files whose bytes are not
+    in ``files (path, content)`` have the size that ``objects`` lists.
+    """
+    known = files.select("path", F.length(unpacked(files, files["content"])).cast("long").alias("known"))
+    name = F.element_at(F.split("object_path", "/"), -1)
+    landed = landed_paths(objects, file_name=None).where(name.isin(LANDED_FILE, f"{LANDED_FILE}.gz"))
+    size = F.struct(F.col("object_path").endswith(".gz"), F.coalesce("known", "size_bytes").alias("size_bytes"))
+    return (landed.join(known, F.col("object_path") == F.col("path"), "left").groupBy("stream_id", "ingest_date")
+            .agg(F.min(size).alias("plain_first")).select("stream_id", "ingest_date", "plain_first.size_bytes"))
+
+
 def landed_sizes(objects: DataFrame) -> DataFrame:
     """(stream_id, ingest_date, size_bytes) of landed files in a listing."""
-    from eventflow.operators.landing import landed_paths
-
     return landed_paths(objects).select("stream_id", "ingest_date", "size_bytes")

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import events as ev
-from eventflow.operators import views
+from eventflow.operators import browsers, views
+from eventflow.operators.flat import flat_events as flatten_events
+from eventflow.session import workspace
 from eventflow.sources.tables import read_events, table_path
 
 
@@ -134,5 +136,25 @@ def row_level_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.row_level_expectations(read_events(spark, tables_dir))
 
 
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return browsers.session_summary(read_events(spark, tables_dir))
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return browsers.purchase_funnel(read_events(spark, tables_dir))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return browsers.weekly_retention(read_events(spark, tables_dir))
+
+
+def flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat table as written: one Parquet dataset partitioned by ingest date, replaced by each run."""
+    path = f"{workspace(spark, tables_dir, 'flat_events')}/flat_events"
+    flat = flatten_events(read_events(spark, tables_dir))
+    flat.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date").parquet(path)
+    return spark.read.schema(flat.schema).parquet(path).select(*flat.columns)
+
+
 def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.event_name_variants(read_events(spark, tables_dir))

@@ -82,14 +82,14 @@ def with_text(files: DataFrame) -> DataFrame:
 
 
 def parsed_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per file: ``header`` (first line) and ``recs`` (record texts after the header).
+    """Per file: ``header`` (first line), ``recs`` (record texts after the header) and ``size_bytes``, unpacked.
 
     The text is cut into records once, behind a Generate node, so the regex
     work is not repeated by later projections.
     """
-    staged = with_text(files).select("path", *keep, csvtext.first_line(F.col("text")).alias("header"),
+    staged = with_text(files).select("path", *keep, F.length("data").cast("long").alias("size_bytes"), csvtext.first_line(F.col("text")).alias("header"),
                                      F.inline(F.array(F.struct(csvtext.records(F.col("text")).alias("_all")))))
-    return staged.select("path", *keep, "header",
+    return staged.select("path", *keep, "size_bytes", "header",
                          F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0))).alias("recs"))
 
 

@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from eventflow.contract import EVENT_CONTRACT, table_schema
-from eventflow.operators.runlog import LOG_COLUMNS, LOG_SCHEMA
+from eventflow.operators.runlog import LOG_COLUMNS, LOG_SCHEMA, RUN_ENTRY
 
 SOURCE_FILE = "source_file"
 
@@ -100,3 +100,15 @@ def log_entries(rows: DataFrame, run_id: str, component: str) -> DataFrame:
     return rows.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("ts"),
                        F.col("day").cast("date").alias("day"), F.lit(component).alias("component"),
                        "step", "severity", "message")
+
+
+def append_run_entries(entries: DataFrame, path: str, run_id: str, component: str) -> None:
+    """Append what a run logs as columns, with its id, time and component; ``day`` is the ingest date or else today."""
+    entries.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("ts"), F.lit(component).alias("component"),
+                   F.coalesce("ingest_date", F.current_date()).alias("day"), "*").write.mode("append").partitionBy("day").parquet(path)
+
+
+def read_run_entries(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """The entries of one run, in the columns they were given in."""
+    columns = [field.split()[0] for field in RUN_ENTRY.split(", ")]
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*columns)

@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same
 from conftest import data_dir
 from eventflow.contract import table_schema
+from eventflow.operators import browsers, flat
 from eventflow.operators import events as ev
 from eventflow.plans import reports
 from events_fixture import event_row, golden_events, params_cell
@@ -20,6 +21,10 @@ EXACT = {n: getattr(ev, n.upper() + "_SQL") for n in [
     "event_name_variants", "unnest_event_params"]}
 
 
+EXACT |= {n: getattr(browsers, n.upper() + "_SQL") for n in ["session_summary", "purchase_funnel", "weekly_retention"]}
+EXACT["flat_events"] = flat.FLAT_EVENTS_SQL
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(EXACT))
 def test_reports_match_duckdb_sql(spark, name, folder):
@@ -55,3 +60,10 @@ def test_fingerprint_tells_null_positions_apart(spark):
             event_row(20240101, None, None, value=0.0)]
     (r,) = ev.repeated_rows_report(spark.createDataFrame(rows, table_schema())).collect()
     assert (r.n_rows, r.n_distinct, r.n_repeated) == (5, 3, 2)
+
+
+def test_a_row_with_text_after_its_parameters_fails_expectations(spark):
+    good = params_cell("Home")
+    rows = [event_row(20210127, "page_view", p, user=1.0, event_timestamp=1) for p in (good, good + " junk", good + ", " + good, "[]", "")]
+    (got,) = ev.row_level_expectations(spark.createDataFrame(rows, table_schema())).collect()
+    assert (got.n_rows, got.n_failed) == (5, 4)

@@ -18,7 +18,7 @@ EXACT = {**{n: getattr(landing, n.upper() + "_SQL") for n in [
     "path_contract_check", "landing_freshness", "archive_manifest", "stale_drop_check", "landing_gaps",
     "previous_day_lookup", "size_delta_gate", "source_presence_check", "land_daily_partition"]},
          **{n: getattr(runlog, n.upper() + "_SQL") for n in [
-             "log_alert_filter", "run_metrics", "run_summary", "load_verification", "load_latency_check"]}}
+             "log_alert_filter", "run_metrics", "run_summary", "load_verification", "load_latency_check", "recovery_worklist"]}}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -107,3 +107,20 @@ def test_dated_path_has_prefix_date_and_name(spark):
     assert path == "raw/2024/01/05/events_export.csv" and len(path.split("/")) == 5
     (nested,) = df.select(dated_path(F.lit("raw/stream-7"), "d", "f")).first()
     assert nested == "raw/stream-7/2024/01/05/events_export.csv"
+
+
+def test_recovery_is_a_later_load_of_the_same_stream_and_day(spark):
+    at = lambda hour: datetime(2024, 1, 9, hour)
+    entries = []
+    for run, day, hour, severity, message in [
+            ("a", 1, 6, "ERROR", "Header of raw/stream-7/x"), ("a", 1, 5, "INFO", "Loaded 5 rows from x into t"), ("b", 1, 7, "ERROR", "stream 7 failed"),
+            ("c", 1, 8, "INFO", "Loaded 9 rows from raw/stream-7/x into t"), ("c", 1, 9, "INFO", "Loaded 9 rows from raw/stream-7/x into t"),
+            ("d", 2, 6, "ERROR", "stream 7"), ("e", 2, 9, "INFO", "Loaded 9 rows from raw/stream-8/x into t"), ("f", 3, 6, "ERROR", "stream 7"),
+            ("g", 4, 6, "ERROR", "no name")]:
+        entries += [(run, at(hour), date(2024, 1, day), "ingest", "load", severity, message)] * 2
+    log = spark.createDataFrame(entries, runlog.LOG_SCHEMA)
+    objects = spark.createDataFrame([("raw/stream-7/2024/01/02/events_export.csv.gz", 1, at(1)), ("backups/stream-7/2024-01-02_events_export.csv", 1, at(1)),
+                                     ("backups/stream-7/2024-01-03_events_export.csv", 1, at(1))], OBJ)
+    got = {(r.stream_id, r.day.day): (r.failed_runs, r.failed_at, r.recovered_at, r.action) for r in runlog.recovery_worklist(log, objects).collect()}
+    assert got == {(7, 1): (2, at(6), at(8), None), (7, 2): (1, at(6), None, "replay"), (7, 3): (1, at(6), None, "backfill"),
+                   (None, 4): (1, at(6), None, "none")}

@@ -8,28 +8,13 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from eventflow.contract import EVENT_COLUMNS, EVENT_CONTRACT
+from eventflow.contract import EVENT_CONTRACT
 from eventflow.operators import views
 from eventflow.plans.load_jobs import append_files, first_load, land_and_load, replay_files
 from eventflow.plans.loads import Gates, gate_and_load
 from eventflow.sources.contractfile import contract_from_schema, read_contract, save_contract
 from eventflow.sources.eventtable import read_event_table, read_log
-
-HEADER = ",".join(EVENT_COLUMNS)
-
-
-def record(event_date="20240101", name="page_view", title="Home", stream="7", ts="1704067200000000"):
-    """One invented export record in contract order (JSON cell quoted, quotes doubled)."""
-    params = ('"{\n  ""event_params"": [{""key"": ""page_title"", ""value"": {""string_value"": ""'
-              + title + '""}}]\n}"')
-    cells = [event_date, ts, name, params, "", "1.5", "42", "", "", "1.5", "", "", "", "", "", "", "", stream,
-             "WEB", "", "", "[]"]
-    return ",".join(cells)
-
-
-def csv_file(*records, header=HEADER):
-    return (header + "\n" + "\n".join(records) + "\n").encode("utf-8")
-
+from export_fixture import HEADER, csv_file, record
 
 FILES = "path string, content binary, stream_id bigint, ingest_date date"
 
@@ -228,7 +213,8 @@ def load_backups(spark, scratch, paths, days, contents, contract=EVENT_CONTRACT)
         spark, spark.createDataFrame(list(zip(paths, days)), "source_path string, ingest_date date"),
         spark.createDataFrame([(p, len(c), datetime(2024, 1, 9)) for p, c in zip(paths, contents)],
                               "object_path string, size_bytes bigint, updated_at timestamp"),
-        spark.createDataFrame(list(zip(paths, contents)), "path string, content binary"), contract, scratch, load_listed=False)
+        spark.createDataFrame(list(zip(paths, contents)), "path string, content binary"), contract, scratch,
+        load_listed=False, gzipped_days=True)
 
 
 def test_archives_load_and_a_changed_source_does_not_replace_the_landed_copy(spark, scratch):
