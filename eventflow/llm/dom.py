@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -40,6 +41,7 @@ def read_page(html: str) -> Page:
     """Parse a page of any quality: unclosed, misnested and cut-off elements are closed where browsers would."""
     page = Page()
     stack = [0]
+    opened: Counter[str] = Counter()  # kinds on the stack, so that an end without a beginning costs nothing
     parts: list[str] = []
     linked = 0
     in_link = False
@@ -55,9 +57,12 @@ def read_page(html: str) -> Page:
         linked = 0
 
     def close(tags: set[str] | frozenset[str], bounds: set[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             tag = page.tags[stack[depth]]
             if tag in tags:
+                opened.subtract(page.tags[element] for element in stack[depth:])
                 del stack[depth:]
                 return
             if tag in bounds:
@@ -92,6 +97,7 @@ def read_page(html: str) -> Page:
             page.attributes.append(match[3] or match[6] or "")
             if tag not in VOID:
                 stack.append(len(page.tags) - 1)
+                opened[tag] += 1
     parts.append(html[at:])
     flush()
     return page

@@ -212,12 +212,33 @@ def test_main_text_of_pages():
     right = total = 0
     for html in held_out:
         read = mainhtml.read_page(html)
-        own = np.array([sum(model.weights.get(f, 0) for f in fs) for fs in mainhtml.features(read)])
-        chance, _ = mainhtml.marginals(own, model.edge, np.array(read.parents))
+        chance = model.chances([read])
         for element in {e for e, *_ in read.texts}:
             right += (chance[element] >= 0.5) == ("data-main" in read.attributes[element])
             total += 1
-    assert right / total > 0.97
+    assert right / total > 0.98
+
+
+def test_articles_of_other_builds():
+    model = mainhtml.production_model()
+    said = "This is a sentence of the article that says something. Another one follows it. A third ends the passage."
+    entries = "".join(f'<li><a href="/{k}">Linked entry {k}</a>' for k in range(12))
+    menu = f'<nav><ul>{entries}</ul></nav><div class="ad"><p>{said}</p></div>'
+    pages = {
+        f"<html><body><article><p>{said}</p></article></body></html>": said,
+        f"<html><body>{menu}<article>{said}</article><footer>{said}</footer></body></html>": said,
+        f"<body><div>{said}<br><br>{said}</div></body>": f"{said} {said}",
+        f"<body><p>{said}</p><p>{said}</p></body>": f"{said}\n\n{said}",
+        f'<body>{menu}<article><h1>T</h1><p>{said}</p><h2>See also</h2><ul>{entries}</ul><p>So.</p></article>':
+            "\n\n".join(["T", said, "See also", *[f"Linked entry {k}" for k in range(12)], "So."]),
+        f'<body><header><h1>Site</h1></header><article><p>Short one.</p></article><section class="comments"><h3>Comments</h3><p>{said}</p></section>': "Short one.",
+    }
+    assert model.main_text(list(pages)) == list(pages.values())
+
+
+def test_ends_without_beginnings_cost_nothing():
+    page = mainhtml.read_page("<div>" * 3000 + "</li>" * 200_000 + "text")
+    assert [text for _, text, _ in page.texts] == ["text"]
 
 
 def test_text_after_self_closed_drawings_is_read():
