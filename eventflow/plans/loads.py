@@ -20,7 +20,7 @@ from eventflow.functions.grades import grade_ratio, status_to_severity, worst_st
 from eventflow.operators import filegates as fg
 from eventflow.operators.landing import LANDED_FILE, landed_paths
 from eventflow.sources.csvfiles import parsed_files, record_rows, unpacked
-from eventflow.sources.csvsplit import landed_headers, landed_records
+from eventflow.sources.csvsplit import landed_headers, landed_lines, records_from_lines
 from eventflow.sources.eventtable import (SOURCE_FILE, append_log, clear_files, log_entries, read_event_table,
                                           write_event_rows)
 
@@ -169,7 +169,8 @@ def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contr
     heads = landed_headers(files, root).persist(StorageLevel.MEMORY_AND_DISK)
     paths = [r["path"] for r in heads.where("readable").select("path").distinct().collect()]
     heads = heads.join(files, "path")
-    records = landed_records(spark, root, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = landed_lines(spark, root, paths).persist(StorageLevel.MEMORY_AND_DISK)  # several steps need them; files are read once
+    records = records_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     counts = fg.record_counts(records, contract)
     checked = heads.join(counts, "path", "left").fillna(0, subset=["n_records", "n_misfits"])
     # A damaged file fails as a whole; none of its records is loaded.
@@ -177,6 +178,7 @@ def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contr
     verdicts = grade_files(checked, contract, sizes, gates).persist(StorageLevel.MEMORY_AND_DISK)
     outcome = _write_and_log(spark, verdicts, records, contract, table_path, log_path, component, run_id, mode)
     records.unpersist()
+    lines.unpersist()
     return outcome
 
 
