@@ -26,6 +26,8 @@ TEMPLATES = {
     "mit": [
         "Released under the MIT License",
         "Licensed under the MIT License",
+        "MIT License",
+        "This project is MIT licensed",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
     "gpl": [
@@ -62,11 +64,60 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+    ],
+    "isc": [
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License",
+    ],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3",
+        "Licensed under the GNU Free Documentation License",
+    ],
     "public-domain": [
         "This is free and unencumbered software released into the public domain",
         "Dedicated to the public domain under CC0 1.0 Universal",
     ],
 }
+# The names that short machine-readable notices use, by family.
+SPDX_NAMES = {
+    "apache": "Apache-2.0", "mit": "MIT", "gpl": "GPL-3.0", "lgpl": "LGPL-2.1", "agpl": "AGPL-3.0", "bsd": "BSD-3-Clause",
+    "mpl": "MPL-2.0", "cc-by": "CC-BY-4.0", "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nc": "CC-BY-NC-4.0", "cc-by-nd": "CC-BY-ND-4.0",
+    "cc-by-nc-sa": "CC-BY-NC-SA-4.0", "cc-by-nc-nd": "CC-BY-NC-ND-4.0", "isc": "ISC", "boost": "BSL-1.0", "epl": "EPL-2.0", "gfdl": "GFDL-1.3",
+    "public-domain": "CC0-1.0",
+}
+for family, name in SPDX_NAMES.items():
+    TEMPLATES[family].append(f"SPDX-License-Identifier: {name}")
+# Notices of licences outside these families, to learn what is unknown.
+OTHER_NOTICES = [
+    "Licensed under the Artistic License 2.0", "Released under the terms of the zlib License", "SPDX-License-Identifier: Zlib",
+    "SPDX-License-Identifier: Artistic-2.0", "This work is licensed under a Standard Broadcast License", "Licensed under the European Union Public License",
+    "This program is made available under the terms of the Sleepycat License", "Released under the Company Software License, Version 1.0",
+    "Distributed under the terms of the Open Font License", "Use of this source code is governed by a commercial license",
+    "Licensed under the Microsoft Public License", "This file is subject to the terms of the Common Development and Distribution License",
+]
 # Sentences that share words with notices and are none.
 OTHER_TEXT = [
     "The driver had to show a license at the border", "Ask for permission before you copy the report",
@@ -76,7 +127,7 @@ OTHER_TEXT = [
     "Version 2 of the file was released in March", "The license fee is due at the end of the year",
 ]
 COMMON = frozenset("a an and any are as at be by can for free if in is it its may not of on or that the this to under use with you".split())
-UNKNOWN = "unknown"
+UNCUT_WORDS = 9  # a notice this short says nothing any more without one of its words
 TOKEN = "[a-z]+"  # so versions make no difference
 
 
@@ -108,16 +159,17 @@ def train(copies: int = 40, steps: int = 800, seed: int = 5) -> Classifier:
     for label, family in enumerate(families):
         for template in TEMPLATES[family]:
             words = template.split()
+            scattered = re.findall(TOKEN, template.lower())[::2]  # its words, but none beside its neighbour
             for _ in range(copies):
-                length = draw.randint(-(-2 * len(words) // 3), len(words))
+                length = draw.randint(max(-(-2 * len(words) // 3), min(len(words), UNCUT_WORDS)), len(words))
                 start = draw.randint(0, len(words) - length)
                 around = [draw.choices(filler, k=draw.randint(0, 6)) for _ in "ab"]
                 texts.append(" ".join(around[0] + words[start:start + length] + around[1]))
                 labels.append(label)
-                texts.append(" ".join(draw.choices(filler, k=20) + draw.choices(words, k=4)))
+                texts.append(" ".join(draw.choices(filler, k=20) + draw.choices(scattered, k=4)))
                 labels.append(len(families))
-    texts += OTHER_TEXT * copies
-    labels += [len(families)] * len(OTHER_TEXT) * copies
+    texts += (OTHER_TEXT + OTHER_NOTICES) * copies
+    labels += [len(families)] * (len(texts) - len(labels))
     names = sorted({p for t in [t for ts in TEMPLATES.values() for t in ts] for p in pairs(t)})
     number = {p: k for k, p in enumerate(names)}
     x = np.zeros((len(texts), len(names)))

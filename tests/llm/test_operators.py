@@ -185,6 +185,16 @@ def test_licence_notices(spark):
     assert found == {(0, 1, "mit"), (1, 0, "cc-by-nc"), (5, 1, "apache")}
 
 
+def test_every_family_is_told_apart_and_others_are_unknown(spark):
+    notices = [(family, f"Some words. {wording}, and more.") for family, wordings in licenses.TEMPLATES.items() for wording in wordings]
+    others = ["Licensed under the Python Software Foundation License", "SPDX-License-Identifier: Unlicense-Draft", "Released under the Foo License, Version 2"]
+    texts = [text for _, text in notices] + others + ["licensed under CC BY-ND 3.0", "SPDX-License-Identifier: GPL-2.0-only"]
+    found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.train())
+    want = {k: family for k, (family, _) in enumerate(notices)} | {len(texts) - 2: "cc-by-nd", len(texts) - 1: "gpl"}
+    assert {r["doc_id"]: r["family"] for r in found.collect()} == want
+    assert licenses.find_notices(spark.createDataFrame([], "doc_id long, text string"), licenses.train()).collect() == []
+
+
 def test_wrapped_licence_notices(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
         modification, are permitted provided that the following conditions are met:"""
