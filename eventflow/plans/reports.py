@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import events as ev
-from eventflow.operators import browsers, views
+from eventflow.operators import browsers, people, shop, views
 from eventflow.operators.flat import flat_events as flatten_events
-from eventflow.session import workspace
+from eventflow.session import run_dir, workspace
 from eventflow.sources.tables import read_events, table_path
 
 
@@ -148,6 +148,18 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return browsers.weekly_retention(read_events(spark, tables_dir))
 
 
+def item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.item_sales(read_events(spark, tables_dir))
+
+
+def purchase_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.purchase_sources(read_events(spark, tables_dir))
+
+
+def person_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.person_ids(read_events(spark, tables_dir), run_dir(spark, "person_ids"))
+
+
 def flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat table as written: one Parquet dataset partitioned by ingest date, replaced by each run."""
     path = f"{workspace(spark, tables_dir, 'flat_events')}/flat_events"

@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same
 from conftest import data_dir
 from eventflow.contract import table_schema
-from eventflow.operators import browsers, flat
+from eventflow.operators import browsers, flat, shop
 from eventflow.operators import events as ev
 from eventflow.plans import reports
 from events_fixture import event_row, golden_events, params_cell
@@ -22,7 +22,7 @@ EXACT = {n: getattr(ev, n.upper() + "_SQL") for n in [
 
 
 EXACT |= {n: getattr(browsers, n.upper() + "_SQL") for n in ["session_summary", "purchase_funnel", "weekly_retention"]}
-EXACT["flat_events"] = flat.FLAT_EVENTS_SQL
+EXACT |= {"flat_events": flat.FLAT_EVENTS_SQL, "item_sales": shop.ITEM_SALES_SQL}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
