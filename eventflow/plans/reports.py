@@ -152,6 +152,10 @@ def item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop.item_sales(read_events(spark, tables_dir))
 
 
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.items_bought_together(read_events(spark, tables_dir))
+
+
 def purchase_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop.purchase_sources(read_events(spark, tables_dir))
 

@@ -22,7 +22,8 @@ EXACT = {n: getattr(ev, n.upper() + "_SQL") for n in [
 
 
 EXACT |= {n: getattr(browsers, n.upper() + "_SQL") for n in ["session_summary", "purchase_funnel", "weekly_retention"]}
-EXACT |= {"flat_events": flat.FLAT_EVENTS_SQL, "item_sales": shop.ITEM_SALES_SQL}
+EXACT |= {"flat_events": flat.FLAT_EVENTS_SQL, "item_sales": shop.ITEM_SALES_SQL,
+          "items_bought_together": shop.ITEMS_BOUGHT_TOGETHER_SQL}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

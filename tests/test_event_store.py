@@ -6,14 +6,17 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
+import pytest
+
 from eventflow.contract import EVENT_CONTRACT, TABLE_COLUMNS, table_schema
 from eventflow.operators import views
 from eventflow.operators.repeats import greatest_common_divisor
 from eventflow.plans.load_jobs import append_files
 from eventflow.plans.store_jobs import counts_around_load, repair_event_table
+from eventflow.sources import archives
 from eventflow.sources.eventstore import object_counts, open_store, store_events, store_views
 from eventflow.sources.eventtable import read_event_table
-from events_fixture import event_row, golden_events
+from events_fixture import event_row, golden_events, params_cell
 from export_fixture import CONTENTS, csv_file, landed, record
 from pyspark.sql import functions as F
 
@@ -77,3 +80,17 @@ def test_a_file_known_under_two_names_is_kept_once(spark, scratch):
     for name in ("raw/one.csv", "raw/two.csv"):
         write_event_rows(rows.withColumn("source_file", F.lit(name)), table)
     assert repair_event_table(spark, table).count() == 1 == repair_event_table(spark, table).count()
+
+
+def test_archives_give_back_the_table(spark, scratch):
+    texts = [None, "", " a ", 'say "hi"', "a,b", "line\nbreak", "cr\r", "é日本\u00a0", '"', "x\\n"]
+    rows = [event_row(20240101, t, params_cell(t), value, user=user, ingest=date(2024, 1, 1 + k % 2), stream_id=[7, None][k % 3 == 0])
+            for k, t in enumerate(texts) for value, user in ((0.1, 1234567890.1234567), (None, 1e300))]
+    events = spark.createDataFrame(rows + rows[:5], table_schema())
+    for _ in range(2):  # writing again replaces the files
+        written = [r.path for r in archives.write_archives(events, EVENT_CONTRACT, scratch).collect()]
+        got = archives.verified_archives(spark, events, EVENT_CONTRACT, scratch, written).collect()
+        assert len(got) == 4 and sum(r.n_rows for r in got) == len(rows) + 5
+        assert {r.path for r in got} == {f"backups/stream-{s}/2024-01-0{d}_events_export.csv" for s in (0, 7) for d in (1, 2)}
+    with pytest.raises(Exception, match="archive differs"):
+        archives.verified_archives(spark, events.limit(24), EVENT_CONTRACT, scratch, written).collect()
