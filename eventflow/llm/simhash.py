@@ -78,9 +78,9 @@ def lookups(table: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """
     parts = []
     for number, (mask, flips) in enumerate(segment_masks(max_distance, segments)):
-        keys = F.array(*[F.lit(signed(f)) for f in flips])
-        free = F.filter(keys, lambda f: F.col("fingerprint").bitwiseAND(f).bitwiseAND(-f) == 0)
-        found = F.transform(free, lambda f: F.col("fingerprint").bitwiseXOR(f).bitwiseAND(F.lit(signed(mask))))
+        keys = F.array(*[F.struct(F.lit(signed(f)).alias("flip"), F.lit(signed(f & -f)).alias("lowest")) for f in flips])
+        free = F.filter(keys, lambda f: F.col("fingerprint").bitwiseAND(f["lowest"]) == 0)
+        found = F.transform(free, lambda f: F.col("fingerprint").bitwiseXOR(f["flip"]).bitwiseAND(F.lit(signed(mask))))
         parts.append(F.transform(found, lambda bits: F.struct(F.lit(number).alias("segment"), bits.alias("bits"))))
     return (table.withColumn("at", F.explode(F.concat(*parts)))
             .select("at.segment", "at.bits", "fingerprint", "low"))

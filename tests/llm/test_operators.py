@@ -51,6 +51,9 @@ def test_fingerprints_link_within_four_bits(spark):
     for bucket_rows in (20_000, 2):
         found = simhash.near_fingerprints(table, 4, bucket_rows=bucket_rows).collect()
         assert roots(len(prints), found) == roots(len(prints), near)
+    for distance in (0, 1, 5, 8):  # the highest bit is in some of these balls
+        near = [(a, b) for a in range(len(prints)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= distance]
+        assert roots(len(prints), simhash.near_fingerprints(table, distance).collect()) == roots(len(prints), near)
 
 
 def test_simhash_of_odd_texts(spark):
