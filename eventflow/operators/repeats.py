@@ -8,6 +8,8 @@ from eventflow.contract import TABLE_COLUMNS
 from eventflow.operators.events import row_fingerprint
 
 EUCLID_STEPS = 93  # enough for any two 64-bit numbers
+COMMON_COPIES = 10_000  # equal rows that one task may hold
+SLICE_ROWS = 100_000  # rows of a day that are sorted and written together
 
 
 def greatest_common_divisor(a: Column, b: Column) -> Column:
@@ -30,19 +32,46 @@ def repeated_load_factors(events: DataFrame) -> DataFrame:
     return numbers.select("stream_id", "ingest_date", F.reduce("numbers", F.lit(0).cast("long"), greatest_common_divisor).alias("times"))
 
 
-def without_repeated_loads(events: DataFrame, factors: DataFrame, source: str) -> DataFrame:
-    """``events`` with each row's copies divided by ``times`` of its stream and day in ``factors`` (1 if not there).
+def with_times(events: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``times`` of each row's stream and day in ``factors`` (1 if not there), a few numbers a file."""
+    times = F.broadcast(factors.select(F.col("stream_id").alias("_stream"), F.col("ingest_date").alias("_day"), "times"))
+    same = F.col("stream_id").eqNullSafe(F.col("_stream")) & (F.col("ingest_date") == F.col("_day"))
+    return events.join(times, same, "left").drop("_stream", "_day").withColumn("times", F.coalesce("times", F.lit(1)))
 
-    Of equal rows those with the least ``source`` stay. Equal rows are counted
-    before they are exchanged, so one that fills a day is no load on one task.
-    """
-    keyed = events.select(F.struct(*TABLE_COLUMNS).alias("row"), source, *row_fingerprint(events, TABLE_COLUMNS))
-    copies = keyed.groupBy("_fp1", "_fp2", source).agg(F.any_value("row").alias("row"), F.count(F.lit(1)).alias("n"))
+
+def kept_copies(copies: DataFrame, source: str) -> DataFrame:
+    """Of ``copies (_fp1, _fp2, source, times, n)`` of each distinct row, those that stay, ``keep`` of ``n``."""
     alike = Window.partitionBy("_fp1", "_fp2")
     earlier = alike.orderBy(F.col(source).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     counted = copies.withColumn("all", F.sum("n").over(alike)).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    times = factors.select(F.col("stream_id").alias("f_stream"), F.col("ingest_date").alias("f_day"), "times")
-    same = F.col("row.stream_id").eqNullSafe(F.col("f_stream")) & (F.col("row.ingest_date") == F.col("f_day"))
-    keep = F.least("n", F.expr("all div coalesce(times, 1)") - F.col("before"))
-    return (counted.join(times, same, "left").withColumn("keep", keep).where("keep > 0")
-            .select("row.*", source, F.explode(F.sequence(F.lit(1).cast("long"), F.col("keep"))).alias("copy")).drop("copy"))
+    return counted.withColumn("keep", F.least("n", F.expr("all div times") - F.col("before"))).where("keep > 0").drop("all", "before")
+
+
+def emptied_sources(events: DataFrame, factors: DataFrame, source: str) -> DataFrame:
+    """The values of ``source`` of which ``without_repeated_loads`` keeps no row."""
+    prints = with_times(events.select("stream_id", "ingest_date", source, *row_fingerprint(events, TABLE_COLUMNS)), factors)
+    kept = kept_copies(prints.groupBy("_fp1", "_fp2", source, "times").agg(F.count(F.lit(1)).alias("n")), source)
+    return events.where(F.col(source).isNotNull()).select(source).distinct().join(kept.select(source).distinct(), source, "left_anti")
+
+
+def without_repeated_loads(events: DataFrame, factors: DataFrame, source: str, common: int = COMMON_COPIES) -> DataFrame:
+    """``events`` with each row's copies divided by ``times`` of its stream and day in ``factors`` (1 if not there).
+
+    Of equal rows those with the least ``source`` stay. Rows are exchanged once,
+    by day and slices of a day, so that they can be written as they come. Rows
+    with more than ``common`` copies are counted before they are exchanged, so
+    one that fills a day is no load on one task.
+    """
+    prints = ["_fp1", "_fp2"]
+    keyed = events.select(*TABLE_COLUMNS, source, *row_fingerprint(events, TABLE_COLUMNS))
+    often = F.broadcast(keyed.groupBy(*prints).count().where(F.col("count") > common).select(*prints))
+    slices = F.broadcast(events.groupBy("ingest_date").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).alias("_slices")))
+    dealt = (with_times(keyed.join(often, prints, "left_anti"), factors).join(slices, "ingest_date")
+             .withColumn("_slice", F.pmod("_fp1", "_slices")).repartition("ingest_date", "_slice"))
+    alike = Window.partitionBy("ingest_date", "_slice", *prints).orderBy(F.col(source).asc_nulls_first())
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    few = dealt.withColumn("_nth", F.row_number().over(alike)).withColumn("_all", F.count(F.lit(1)).over(whole)).where("_nth <= _all div times")
+    rows = with_times(keyed.join(often, prints, "left_semi"), factors).withColumn("row", F.struct(*TABLE_COLUMNS))
+    many = kept_copies(rows.groupBy(*prints, source, "times").agg(F.any_value("row").alias("row"), F.count(F.lit(1)).alias("n")), source)
+    many = many.select("row.*", source, F.explode(F.sequence(F.lit(1).cast("long"), F.col("keep"))).alias("copy")).drop("copy")
+    return few.select(*TABLE_COLUMNS, source).unionByName(many)

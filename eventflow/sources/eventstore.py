@@ -16,9 +16,13 @@ from eventflow.sources.eventtable import SOURCE_FILE
 EVENT_TABLE = "web_events"
 
 
-def store_events(events: DataFrame, table: str) -> None:
-    """Make ``events`` the whole event table at ``table``, in place of what was there."""
-    rows = events.withColumn(SOURCE_FILE, F.lit(None).cast("string")).hint("rebalance", F.col("ingest_date"))
+def store_events(events: DataFrame, table: str, gather: bool = True) -> None:
+    """Make ``events`` the whole event table at ``table``, in place of what was there.
+
+    Rows of a day are brought together first, or else written by the tasks that read them.
+    """
+    rows = events.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
+    rows = rows.hint("rebalance", F.col("ingest_date")) if gather else rows
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date", SOURCE_FILE).parquet(table)
 
 

@@ -48,15 +48,17 @@ def read_event_table(spark: SparkSession, path: str, with_source: bool = False,
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
-def write_event_rows(rows: DataFrame, path: str, mode: str = "replace_file") -> None:
+def write_event_rows(rows: DataFrame, path: str, mode: str = "replace_file", gather: bool = True) -> None:
     """Write rows (table columns plus ``source_file``) into the table.
 
     ``replace_file`` replaces each (ingest_date, source_file) partition present
     in ``rows``; ``append`` adds the rows. Rows of one partition are brought
     together first, so that it gets few files; adaptive execution splits large ones.
+    With ``gather`` false they are written as they come, for rows that are together already.
     """
     data_cols = [c for c in rows.columns if c not in ("ingest_date", SOURCE_FILE)]
-    out = rows.select(*data_cols, "ingest_date", SOURCE_FILE).hint("rebalance", F.col("ingest_date"), F.col(SOURCE_FILE))
+    out = rows.select(*data_cols, "ingest_date", SOURCE_FILE)
+    out = out.hint("rebalance", F.col("ingest_date"), F.col(SOURCE_FILE)) if gather else out
     writer = out.write.partitionBy("ingest_date", SOURCE_FILE)
     if mode == "append":
         writer.mode("append").parquet(path)

@@ -10,7 +10,7 @@ import pytest
 
 from eventflow.contract import EVENT_CONTRACT, TABLE_COLUMNS, table_schema
 from eventflow.operators import views
-from eventflow.operators.repeats import greatest_common_divisor
+from eventflow.operators.repeats import greatest_common_divisor, repeated_load_factors, without_repeated_loads
 from eventflow.plans.load_jobs import append_files
 from eventflow.plans.store_jobs import counts_around_load, repair_event_table
 from eventflow.sources import archives
@@ -82,6 +82,19 @@ def test_a_file_known_under_two_names_is_kept_once(spark, scratch):
     assert repair_event_table(spark, table).count() == 1 == repair_event_table(spark, table).count()
 
 
+def test_repairs_exchange_each_row_once(spark):
+    rows = [event_row(20240101, name, None, user=k, ingest=date(2024, 1, 2), stream_id=7) for name, n in (("a", 6), ("b", 2)) for k in (1.0, 2.0) for _ in range(n)]
+    events = spark.createDataFrame(rows, table_schema()).withColumn("source_file", F.lit("raw/one.csv"))
+    factors = repeated_load_factors(events)
+    for common in (1, 4, 100):  # all rows, some and none are counted first
+        kept = without_repeated_loads(events, factors, "source_file", common)
+        assert Counter((r.event_name, r.user_pseudo_id) for r in kept.collect()) == {("a", 1.0): 3, ("a", 2.0): 3, ("b", 1.0): 1, ("b", 2.0): 1}
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+    exchanges = [line for line in kept._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("_slice" in line and "_fp1" in line for line in exchanges)  # the window needs no other exchange
+
+
 def test_archives_give_back_the_table(spark, scratch):
     texts = [None, "", " a ", 'say "hi"', "a,b", "line\nbreak", "cr\r", "é日本\u00a0", '"', "x\\n"]
     rows = [event_row(20240101, t, params_cell(t), value, user=user, ingest=date(2024, 1, 1 + k % 2), stream_id=[7, None][k % 3 == 0])
