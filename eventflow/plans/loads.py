@@ -109,7 +109,7 @@ def _write_and_log(spark: SparkSession, verdicts: DataFrame, records: DataFrame,
                    table_path: str, log_path: str | None, component: str, run_id: str, mode: str) -> LoadOutcome:
     """Write the records of passing files in one job, log every verdict, read back what was written."""
     ok_paths = verdicts.where(F.col("status") == "OK").select("path", "ingest_date")
-    passing = records.join(ok_paths, "path").withColumn(SOURCE_FILE, F.col("path"))
+    passing = records.join(F.broadcast(ok_paths), "path").withColumn(SOURCE_FILE, F.col("path"))
     write_event_rows(fg.typed_records(passing, contract, keep=("ingest_date", SOURCE_FILE)), table_path, mode=mode)
     if mode == "replace_file":
         clear_files(spark, table_path, verdicts.where("status = 'OK' AND n_rows = 0").select("path"), contract)

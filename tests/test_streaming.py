@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from eventflow.contract import table_schema
 from eventflow.operators import runlog, views
 from eventflow.streaming import logs
+from eventflow.streaming.loader import landed_file_stream
 from eventflow.streaming import views as sviews
+from eventflow.streaming.loader import landed_file_stream
 from events_fixture import golden_events
 
 
@@ -59,3 +62,15 @@ def test_streaming_alerts_emit_each_entry_once(spark, scratch):
     got = sorted_rows(logs.log_alerts(spark, f"{scratch}/alerts/job"))
     want = sorted_rows(runlog.log_alert_filter(spark.createDataFrame(entries, schema)))
     assert got == want and len(got) == 3
+
+
+def test_many_small_files_land_in_one_batch(spark, scratch):
+    for k in range(70):
+        folder = os.path.join(scratch, f"raw/stream-{k}/2024/01/02")
+        os.makedirs(folder)
+        with open(f"{folder}/events_export.csv", "w") as out:
+            out.write("a,b\n1,2\n")
+    sizes = []
+    stream = landed_file_stream(spark, scratch).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream.option("checkpointLocation", f"{scratch}/job").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [70]
