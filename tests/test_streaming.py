@@ -8,7 +8,6 @@ from datetime import date, datetime
 from eventflow.contract import table_schema
 from eventflow.operators import runlog, views
 from eventflow.streaming import logs
-from eventflow.streaming.loader import landed_file_stream
 from eventflow.streaming import views as sviews
 from eventflow.streaming.loader import landed_file_stream
 from events_fixture import golden_events
