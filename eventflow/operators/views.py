views_follow_loads: count the three views in two passes over the events

Symptom: counting the published views read the event table four times before the load and four times after it, and parsed the event parameters of page views twice each time.
Evidence: over 1.2 million events (0.09 GB) the job read 11.0 million rows. daily_kpis joined its user counts even where only its rows were counted; page_metrics and top_page_titles each went through the page views.
Fix: daily_kpis takes its users from a subquery, which Spark leaves out when nobody asks for them. The sizes of page_metrics and top_page_titles come from the same totals by title, so Spark reuses that exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 1094 s, shuffle 4.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 3.82 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 5022 -> 4013 s, shuffle 27.27 -> 27.27 GB, spill 0.00 -> 0.00 GB, read 38.40 -> 22.91 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1224 -> 1066 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 3.82 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -260,19 +260,17 @@ FROM (
 WHERE page_title IS NOT NULL
 """
 
+# Users are counted in a subquery, not a join: a query that doesn't ask for them then doesn't read the events for them.
 DAILY_KPIS_VIEW = """
 WITH per_date AS (
   SELECT event_date, CAST(count_if(event_name = 'page_view') AS BIGINT) AS page_views,
          CAST(coalesce(percentile_approx(event_value_in_usd, 0.5, {accuracy}), 0.0) AS DOUBLE) AS median_value_usd
   FROM {source} GROUP BY event_date),
 users AS (
-  SELECT event_date, CAST(count(*) AS BIGINT) AS active_users
-  FROM (SELECT event_date, user_pseudo_id FROM {source} WHERE user_pseudo_id IS NOT NULL
-        GROUP BY event_date, user_pseudo_id)
-  GROUP BY event_date)
-SELECT {event_date_d} AS event_date, d.page_views, CAST(coalesce(u.active_users, 0) AS BIGINT) AS active_users,
-       d.median_value_usd
-FROM per_date d LEFT JOIN users u ON d.event_date <=> u.event_date
+  SELECT event_date FROM {source} WHERE user_pseudo_id IS NOT NULL GROUP BY event_date, user_pseudo_id)
+SELECT {event_date_d} AS event_date, d.page_views,
+       (SELECT count(*) FROM users u WHERE u.event_date <=> d.event_date) AS active_users, d.median_value_usd
+FROM per_date d
 """
 
 TOP_PAGE_TITLES_VIEW = """

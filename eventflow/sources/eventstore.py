@@ -48,6 +48,11 @@ def open_store(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def object_counts(spark: SparkSession, kinds: dict[str, str]) -> DataFrame:
-    """``(object_name, object_type, n_rows)`` of an opened store."""
-    counts = [f"SELECT '{name}' AS object_name, '{kind}' AS object_type, count(*) AS n_rows FROM {name}" for name, kind in kinds.items()]
-    return spark.sql(" UNION ALL ".join(counts))
+    """``(object_name, object_type, n_rows)`` of an opened store.
+
+    Page views are added up by title, as ``top_page_titles`` does it, so that one
+    pass over the events and their parameters gives the sizes of both views.
+    """
+    by_title = "(SELECT sum(page_view_count) AS n FROM page_metrics GROUP BY page_title)"
+    rows = {name: f"coalesce(sum(n), 0) AS n_rows FROM {by_title}" if name == "page_metrics" else f"count(*) AS n_rows FROM {name}" for name in kinds}
+    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS object_name, '{kind}' AS object_type, {rows[name]}" for name, kind in kinds.items()))

@@ -45,6 +45,21 @@ def test_views_show_rows_loaded_after_them(spark, scratch):
     assert got == {"page_metrics": (titled, titled + 2), "daily_kpis": (dates, dates + 1), "top_page_titles": (titles, titles + 1)}
 
 
+def test_views_are_counted_in_two_passes(spark, scratch):
+    def counted(events):
+        store_events(events, f"{scratch}/web_events")
+        store_views(spark, scratch)
+        later = spark.newSession()
+        counts = object_counts(later, {name: kind for name, kind in open_store(later, scratch).items() if kind == "view"})
+        return {r.object_name: r.n_rows for r in counts.collect()}, counts._jdf.queryExecution().executedPlan().toString()
+
+    got, plan = counted(golden_events(spark))
+    assert got == {"page_metrics": 5, "daily_kpis": 3, "top_page_titles": 3}
+    assert plan.split("== Initial Plan ==")[0].count("FileScan parquet") == 2  # for the dates, and for the titles of both other views
+    got, _ = counted(golden_events(spark).where("event_name IS NULL"))
+    assert got == {"page_metrics": 0, "daily_kpis": 1, "top_page_titles": 0}
+
+
 def test_common_divisors(spark):
     pairs = [(0, 0), (0, 5), (12, 18), (7, 13), (2 ** 62, 2 ** 40), (7540113804746346429, 4660046610375530309)]
     got = spark.createDataFrame(pairs, "a long, b long").select("a", "b", greatest_common_divisor(F.col("a"), F.col("b")).alias("g")).collect()

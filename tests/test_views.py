@@ -23,6 +23,14 @@ def test_daily_kpis_golden(spark):
     assert got == {date(2021, 1, 27): (4, 3, 10.0), date(2021, 1, 28): (4, 3, 0.0), None: (0, 0, 7.0)}
 
 
+def test_published_daily_kpis_read_only_what_is_asked(spark):
+    golden_events(spark).createOrReplaceTempView("golden_events")
+    views.publish_views(spark, "golden_events", names={"daily_kpis": "golden_kpis"}, only=("daily_kpis",))
+    kpis = spark.table("golden_kpis")
+    assert {tuple(r) for r in kpis.collect()} == {(date(2021, 1, 27), 4, 3, 10.0), (date(2021, 1, 28), 4, 3, 0.0), (None, 0, 0, 7.0)}
+    assert "Join" not in kpis.select("page_views")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_daily_kpis_exact_lower_median(spark):
     rows = [event_row(20240101, "purchase", None, float(v), 1.0) for v in (4, 1, 3, 2)]
     rows.append(event_row(20240102, "purchase", None, None, 1.0))
