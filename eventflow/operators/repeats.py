repair_repeated_loads: sort rows in slices of even size

Symptom: when the rows of repeated days are dealt out and sorted, tasks spill to disk, and more so as the table grows.
Evidence: Spark merged the exchanged partitions by their compressed size, but event rows take far more room once unpacked. With a 3 GB heap and 8 cores, repairing 0.83 of 5.9 million events spilled 187 MB, with up to 350 MB held in one task. Sending all 5.9 million rows through the same step spilled 3359 MB, with up to 453 MB held.
Fix: days are laid end to end and cut every 50,000 rows, and each slice goes to a task of its own. The number of tasks follows the number of rows; equal rows still meet in one slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1198 -> 1241 s, shuffle 5.03 -> 5.02 GB, spill 0.03 -> 2.31 GB, read 7.47 -> 7.48 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 956 -> 948 MB; at 6 GB of input CPU 5600 -> 5347 s, shuffle 30.21 -> 30.17 GB, spill 30.43 -> 17.94 GB, read 44.87 -> 44.90 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 2433 -> 948 MB; with hot keys, at 1 GB of input CPU 615 -> 675 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 4.17 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -9,7 +9,7 @@ from eventflow.operators.events import row_fingerprint
 
 EUCLID_STEPS = 93  # enough for any two 64-bit numbers
 COMMON_COPIES = 10_000  # equal rows that one task may hold
-SLICE_ROWS = 100_000  # rows of a day that are sorted and written together
+SLICE_ROWS = 50_000  # rows that one task sorts and writes, some kilobytes each
 
 
 def greatest_common_divisor(a: Column, b: Column) -> Column:
@@ -54,20 +54,36 @@ def emptied_sources(events: DataFrame, factors: DataFrame, source: str) -> DataF
     return events.where(F.col(source).isNotNull()).select(source).distinct().join(kept.select(source).distinct(), source, "left_anti")
 
 
-def without_repeated_loads(events: DataFrame, factors: DataFrame, source: str, common: int = COMMON_COPIES) -> DataFrame:
+def with_slices(events: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """Add ``_slice`` to rows with a fingerprint, and return how many slices there are, of about ``slice_rows`` rows each.
+
+    Days are laid end to end, each row at a place in its day that its fingerprint
+    gives, and cut every ``slice_rows`` rows: large days fill several slices,
+    small ones share one, and equal rows of a day are always in the same.
+    """
+    days = events.where(F.col("ingest_date").isNotNull()).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("_rows"))
+    start = F.sum("_rows").over(Window.orderBy("ingest_date")) - F.col("_rows")
+    places = days.withColumn("_start", start).toArrow()  # one row a day
+    n_slices = -(-sum(places["_rows"].to_pylist()) // slice_rows)
+    placed = events.join(F.broadcast(events.sparkSession.createDataFrame(places)), "ingest_date")
+    slice_no = F.floor((F.col("_start") + F.pmod("_fp1", "_rows")) / slice_rows).cast("int")
+    return placed.withColumn("_slice", slice_no).drop("_rows", "_start"), max(1, n_slices)
+
+
+def without_repeated_loads(events: DataFrame, factors: DataFrame, source: str, common: int = COMMON_COPIES, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """``events`` with each row's copies divided by ``times`` of its stream and day in ``factors`` (1 if not there).
 
     Of equal rows those with the least ``source`` stay. Rows are exchanged once,
-    by day and slices of a day, so that they can be written as they come. Rows
-    with more than ``common`` copies are counted before they are exchanged, so
-    one that fills a day is no load on one task.
+    into slices of at most about ``slice_rows``, each sorted by one task, so what
+    a task holds does not grow with the table. Rows with more than ``common``
+    copies are counted before they are exchanged, so one that fills a day is no
+    load on one task.
     """
     prints = ["_fp1", "_fp2"]
     keyed = events.select(*TABLE_COLUMNS, source, *row_fingerprint(events, TABLE_COLUMNS))
     often = F.broadcast(keyed.groupBy(*prints).count().where(F.col("count") > common).select(*prints))
-    slices = F.broadcast(events.groupBy("ingest_date").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).alias("_slices")))
-    dealt = (with_times(keyed.join(often, prints, "left_anti"), factors).join(slices, "ingest_date")
-             .withColumn("_slice", F.pmod("_fp1", "_slices")).repartition("ingest_date", "_slice"))
+    sliced, n_slices = with_slices(keyed, slice_rows)
+    dealt = with_times(sliced.join(often, prints, "left_anti"), factors).repartitionById(n_slices, F.col("_slice"))
     alike = Window.partitionBy("ingest_date", "_slice", *prints).orderBy(F.col(source).asc_nulls_first())
     whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     few = dealt.withColumn("_nth", F.row_number().over(alike)).withColumn("_all", F.count(F.lit(1)).over(whole)).where("_nth <= _all div times")

@@ -10,7 +10,7 @@ import pytest
 
 from eventflow.contract import EVENT_CONTRACT, TABLE_COLUMNS, table_schema
 from eventflow.operators import views
-from eventflow.operators.repeats import greatest_common_divisor, repeated_load_factors, without_repeated_loads
+from eventflow.operators.repeats import greatest_common_divisor, repeated_load_factors, with_slices, without_repeated_loads
 from eventflow.plans.load_jobs import append_files
 from eventflow.plans.store_jobs import counts_around_load, repair_event_table
 from eventflow.sources import archives
@@ -110,6 +110,21 @@ def test_repairs_exchange_each_row_once(spark):
     assert not any("_slice" in line and "_fp1" in line for line in exchanges)  # the window needs no other exchange
 
 
+def test_repairs_sort_slices_that_do_not_grow(spark):
+    sent = [(day, k) for day, n in ((1, 900), (2, 5), (3, 5), (4, 90)) for k in range(n) for _ in range(2)]  # each row twice
+    rows = [event_row(20240101, None if k % 7 == 0 else "a", None, user=float(k), ingest=date(2024, 1, day), stream_id=[7, None][k % 2]) for day, k in sent]
+    events = spark.createDataFrame(rows, table_schema()).withColumn("source_file", F.lit(None).cast("string"))
+    sliced, n_slices = with_slices(events.withColumn("_fp1", F.xxhash64("user_pseudo_id")), 250)
+    held = {r["_slice"]: r for r in sliced.groupBy("_slice").agg(F.count("*").alias("n"), F.count_distinct("ingest_date").alias("days")).collect()}
+    assert n_slices == 8 and set(held) == set(range(8))
+    assert all(r.n < 350 for r in held.values()) and held[7].days > 1  # a large day fills several, small ones share one
+    assert sliced.groupBy("ingest_date", "user_pseudo_id").agg(F.count_distinct("_slice").alias("n")).where("n > 1").isEmpty()
+    kept = without_repeated_loads(events, repeated_load_factors(events), "source_file", slice_rows=250)
+    assert Counter((r.ingest_date.day, int(r.user_pseudo_id)) for r in kept.collect()) == Counter(set(sent))
+    assert "shufflepartitionidpassthrough" in kept._jdf.queryExecution().executedPlan().toString()
+    assert without_repeated_loads(events.limit(0), repeated_load_factors(events), "source_file").isEmpty()
+
+
 def test_archives_give_back_the_table(spark, scratch):
     texts = [None, "", " a ", 'say "hi"', "a,b", "line\nbreak", "cr\r", "é日本\u00a0", '"', "x\\n"]
     rows = [event_row(20240101, t, params_cell(t), value, user=user, ingest=date(2024, 1, 1 + k % 2), stream_id=[7, None][k % 3 == 0])
