ingest_incremental: sort short runs of lines instead of whole file blocks

Symptom: tasks that put the lines of landed files together into records spill to disk when the files are large.
Evidence: each task sorted all lines of a file's block, up to 128 MB of text with about 25 bytes a line, and lines take several times their length in memory. Reading four files of 130 MB (21 million lines) with a 3 GB heap and 8 cores spilled 1875 MB, with up to 210 MB held in one task.
Fix: blocks are cut into runs of 32,768 lines. Each run counts its own quotes and record ends and goes on from the sums of the runs before it. The number of tasks follows the size of the text, so a larger batch gets more tasks, not larger ones.
Effect: at 1 GB of input CPU 1291 -> 1262 s, shuffle 2.30 -> 2.33 GB, spill 0.04 -> 0.00 GB, read 3.49 -> 3.56 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 152 MB; at 6 GB of input CPU 5446 -> 5061 s, shuffle 13.69 -> 13.86 GB, spill 7.40 -> 0.00 GB, read 18.08 -> 18.09 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 152 MB; with hot keys, at 1 GB of input CPU 1479 -> 1316 s, shuffle 2.30 -> 2.33 GB, spill 0.04 -> 0.00 GB, read 3.46 -> 3.58 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 369 -> 152 MB.

@@ -167,10 +167,10 @@ def gate_and_load_folder(spark: SparkSession, root: str, files: DataFrame, contr
     """
     run_id = run_id or uuid.uuid4().hex
     heads = landed_headers(files, root).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = [r["path"] for r in heads.where("readable").select("path").distinct().collect()]
+    readable = heads.where("readable").groupBy("path").agg(F.max("size_bytes").alias("size")).collect()
     heads = heads.join(files, "path")
-    lines = landed_lines(spark, root, paths).persist(StorageLevel.MEMORY_AND_DISK)  # several steps need them; files are read once
-    records = records_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = landed_lines(spark, root, [r["path"] for r in readable]).persist(StorageLevel.MEMORY_AND_DISK)  # several steps need them; files are read once
+    records = records_from_lines(lines, sum(r["size"] for r in readable)).persist(StorageLevel.MEMORY_AND_DISK)
     counts = fg.record_counts(records, contract)
     checked = heads.join(counts, "path", "left").fillna(0, subset=["n_records", "n_misfits"])
     # A damaged file fails as a whole; none of its records is loaded.
